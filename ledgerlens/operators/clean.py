@@ -72,3 +72,61 @@ def clean_contributions(contributions: DataFrame, ridings: DataFrame, scope: Sco
     """
     scoped = filter_scope(canonical_parties(parse_measures(contributions), scope), scope)
     return enrich_riding(scoped, postal_lookup(ridings))
+
+
+# DuckDB statement of the clean rows over the raw tables (views register_rows
+# and postal_ridings), written as plain joins for use as an independent check.
+# Other checks extend it with further common table expressions.
+CLEAN_ROWS_SQL = r"""
+WITH versions AS (
+  SELECT source_file, landed_at, count(*) AS lignes,
+         count(*) FILTER (WHERE regexp_full_match(annee_financiere, '[0-9]{4}')) AS lignes_annee_ok
+  FROM register_rows GROUP BY source_file, landed_at
+),
+latest AS (SELECT source_file, max(landed_at) AS landed_at FROM register_rows GROUP BY source_file),
+accepted AS (
+  SELECT v.source_file, v.landed_at, CAST(substr(v.source_file, 1, 10) AS DATE) AS snapshot_date
+  FROM versions v JOIN latest l ON v.source_file = l.source_file AND v.landed_at = l.landed_at
+  WHERE regexp_full_match(v.source_file, '[0-9]{4}-[0-9]{2}-[0-9]{2}contributions-pro-fr\.csv')
+    AND try_strptime(substr(v.source_file, 1, 10), '%Y-%m-%d') IS NOT NULL
+    AND v.lignes_annee_ok > 0
+),
+contrib AS (
+  SELECT a.snapshot_date, r.nom_prenom, r.code_postal, r.annee_financiere, r.entite_politique,
+         r.type_dentite_politique, r.montant_total
+  FROM register_rows r JOIN accepted a ON r.source_file = a.source_file AND r.landed_at = a.landed_at
+),
+parsed AS (
+  SELECT snapshot_date, nom_prenom, code_postal,
+    CASE WHEN regexp_full_match(annee_financiere, '[0-9]+') THEN TRY_CAST(annee_financiere AS INTEGER) END
+      AS annee_financiere,
+    CASE entite_politique
+      WHEN 'Coalition avenir Québec - L''équipe Hélène Brassard-Nolet' THEN 'Coalition avenir Québec'
+      WHEN 'Parti conservateur du Québec - Équipe Gaston Parenteau' THEN 'Parti conservateur du Québec'
+      WHEN 'Parti libéral du Québec/Quebec Liberal Party' THEN 'Parti libéral du Québec'
+      WHEN 'Québec solidaire  (avant fusion)' THEN 'Québec solidaire'
+      ELSE entite_politique END AS entite_politique,
+    type_dentite_politique,
+    CASE WHEN regexp_full_match(regexp_replace(montant_total, ',', '.'), '-?[0-9]+(\.[0-9]{1,2})?')
+      THEN TRY_CAST(regexp_replace(montant_total, ',', '.') AS DECIMAL(18,2)) END AS montant_total
+  FROM contrib
+),
+scoped AS (
+  SELECT * FROM parsed
+  WHERE entite_politique IN ('Coalition avenir Québec', 'Parti conservateur du Québec',
+                             'Parti libéral du Québec', 'Parti québécois', 'Québec solidaire')
+    AND type_dentite_politique = 'Parti'
+),
+lookup AS (
+  SELECT co_postl AS code_postal, arg_min(co_circ, ordinal) AS co_circ, arg_min(nm_circ, ordinal) AS nm_circ
+  FROM postal_ridings GROUP BY co_postl
+),
+clean AS (
+  SELECT s.snapshot_date, s.nom_prenom, s.code_postal, s.annee_financiere, s.entite_politique,
+         s.type_dentite_politique, s.montant_total, l.co_circ, l.nm_circ
+  FROM scoped s LEFT JOIN lookup l ON s.code_postal = l.code_postal
+),
+ymax AS (SELECT snapshot_date, max(annee_financiere) AS y FROM clean GROUP BY snapshot_date)
+"""
+
+CLEAN_CONTRIBUTIONS_SQL = CLEAN_ROWS_SQL + "SELECT * FROM clean"

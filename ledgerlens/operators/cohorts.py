@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerlens.config import AMOUNT, MONEY, NAME, PARTY, POSTAL, RIDING_CODE, RIDING_NAME, SNAPSHOT, YEAR
 from ledgerlens.functions.columns import join_null_safe, strict_sum
 from ledgerlens.functions.joins import per_snapshot
-from ledgerlens.operators.clean import CLEAN_COLUMNS
+from ledgerlens.operators.clean import CLEAN_COLUMNS, CLEAN_ROWS_SQL
 
 Y = "__Y"
 
@@ -267,3 +267,99 @@ def riding_reconciliation(party: DataFrame, riding: DataFrame) -> DataFrame:
         gap.cast("long").alias("ecart_donateurs"),
         ((gap == 0) & F.col("montant_cumulatif").eqNullSafe(F.col("montant_circ"))).alias("ok"),
     )
+
+
+# DuckDB statements of the returning flag and the totals, written as the
+# original join chain (distinct earlier pairs, then a null-safe left join).
+_FLAGGED_SQL = r""",
+anciens AS (
+  SELECT DISTINCT c.snapshot_date, c.nom_prenom, c.code_postal, c.entite_politique
+  FROM clean c JOIN ymax y ON c.snapshot_date = y.snapshot_date
+  WHERE c.annee_financiere < y.y
+),
+flagged AS (
+  SELECT c.*, CASE WHEN a.snapshot_date IS NULL THEN 0 ELSE 1 END AS ancien_donateur
+  FROM clean c JOIN ymax y ON c.snapshot_date = y.snapshot_date AND c.annee_financiere = y.y
+  LEFT JOIN anciens a ON c.snapshot_date = a.snapshot_date
+    AND c.nom_prenom IS NOT DISTINCT FROM a.nom_prenom
+    AND c.code_postal IS NOT DISTINCT FROM a.code_postal
+    AND c.entite_politique = a.entite_politique
+)
+"""
+
+
+def _totals_sql(extra: str) -> str:
+    keys = "entite_politique, annee_financiere" + extra
+    return CLEAN_ROWS_SQL + _FLAGGED_SQL + f"""
+SELECT {keys},
+  CAST(CASE WHEN count(*) = count(montant_total) THEN sum(montant_total) END AS DECIMAL(18,2)) AS montant_cumulatif,
+  count(*) AS donateurs,
+  CAST(sum(ancien_donateur) AS BIGINT) AS anciens_donateurs,
+  CAST(sum(1 - ancien_donateur) AS BIGINT) AS nouveaux_donateurs,
+  CAST(CASE WHEN count(*) = count(montant_total)
+    THEN coalesce(sum(montant_total) FILTER (WHERE ancien_donateur = 1), 0) END AS DECIMAL(18,2)) AS cumulatif_anciens,
+  CAST(CASE WHEN count(*) = count(montant_total)
+    THEN coalesce(sum(montant_total) FILTER (WHERE ancien_donateur = 0), 0) END AS DECIMAL(18,2)) AS cumulatif_nouveaux,
+  sum(1 - ancien_donateur) / count(*) AS pct_nouveaux_donateurs,
+  CASE WHEN count(*) = count(montant_total) AND sum(montant_total) <> 0
+    THEN CAST(coalesce(sum(montant_total) FILTER (WHERE ancien_donateur = 0), 0) AS DOUBLE)
+         / CAST(sum(montant_total) AS DOUBLE) END AS pct_cumulatif_nouveaux,
+  snapshot_date AS date_cumulatif
+FROM flagged
+GROUP BY {keys}, snapshot_date
+"""
+
+
+PRIOR_DONORS_SQL = CLEAN_ROWS_SQL + _FLAGGED_SQL + """
+SELECT snapshot_date, nom_prenom, code_postal, entite_politique, 1 AS ancien_donateur FROM anciens
+"""
+FLAG_RETURNING_SQL = CLEAN_ROWS_SQL + _FLAGGED_SQL + "SELECT * FROM flagged"
+PARTY_TOTALS_SQL = _totals_sql("")
+RIDING_TOTALS_SQL = _totals_sql(", co_circ, nm_circ")
+
+DISTINCT_DONORS_PER_PARTY_SQL = CLEAN_ROWS_SQL + """
+SELECT snapshot_date, entite_politique, annee_financiere, count(*) AS lignes,
+  count(DISTINCT (nom_prenom, code_postal)) AS donateurs_distincts
+FROM clean WHERE annee_financiere IS NOT NULL
+GROUP BY snapshot_date, entite_politique, annee_financiere
+"""
+
+LAPSED_DONORS_SQL = CLEAN_ROWS_SQL + """,
+base AS (
+  SELECT DISTINCT c.snapshot_date, c.nom_prenom, c.code_postal, c.entite_politique, y.y
+  FROM clean c JOIN ymax y ON c.snapshot_date = y.snapshot_date WHERE c.annee_financiere = y.y - 1
+),
+cur AS (
+  SELECT DISTINCT c.snapshot_date, c.nom_prenom, c.code_postal, c.entite_politique
+  FROM clean c JOIN ymax y ON c.snapshot_date = y.snapshot_date WHERE c.annee_financiere = y.y
+),
+lost AS (
+  SELECT b.* FROM base b WHERE NOT EXISTS (
+    SELECT 1 FROM cur k WHERE k.snapshot_date = b.snapshot_date AND k.entite_politique = b.entite_politique
+      AND k.nom_prenom IS NOT DISTINCT FROM b.nom_prenom AND k.code_postal IS NOT DISTINCT FROM b.code_postal)
+),
+lost_amounts AS (
+  SELECT l.snapshot_date, l.entite_politique,
+    CASE WHEN count(*) = count(c.montant_total) THEN sum(c.montant_total) END AS m
+  FROM lost l JOIN clean c ON c.snapshot_date = l.snapshot_date AND c.entite_politique = l.entite_politique
+    AND c.nom_prenom IS NOT DISTINCT FROM l.nom_prenom AND c.code_postal IS NOT DISTINCT FROM l.code_postal
+    AND c.annee_financiere = l.y - 1
+  GROUP BY l.snapshot_date, l.entite_politique
+)
+SELECT b.snapshot_date, b.entite_politique, max(b.y) AS annee_financiere,
+  count(*) AS donateurs_base,
+  (SELECT count(*) FROM lost l WHERE l.snapshot_date = b.snapshot_date AND l.entite_politique = b.entite_politique)
+    AS donateurs_perdus,
+  CAST(CASE WHEN max(a.snapshot_date) IS NULL THEN 0 ELSE max(a.m) END AS DECIMAL(18,2)) AS montant_perdu
+FROM base b LEFT JOIN lost_amounts a ON a.snapshot_date = b.snapshot_date AND a.entite_politique = b.entite_politique
+GROUP BY b.snapshot_date, b.entite_politique
+"""
+
+AMOUNT_BANDS_SQL = CLEAN_ROWS_SQL + _FLAGGED_SQL + """
+SELECT snapshot_date, entite_politique,
+  CASE WHEN montant_total IS NULL THEN 'nul' WHEN montant_total < 0 THEN '<0'
+       WHEN montant_total <= 20 THEN '0-20' WHEN montant_total <= 50 THEN '20-50'
+       WHEN montant_total <= 100 THEN '50-100' WHEN montant_total <= 200 THEN '100-200' ELSE '>200' END AS tranche,
+  count(*) AS lignes, CAST(sum(montant_total) AS DECIMAL(18,2)) AS montant, CAST(sum(ancien_donateur) AS BIGINT) AS anciens
+FROM flagged GROUP BY ALL
+"""

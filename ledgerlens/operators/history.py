@@ -208,3 +208,42 @@ def history_upsert(stored: DataFrame | None, new_totals: DataFrame) -> DataFrame
         )
         merged = kept.unionByName(fresh)
     return party_history(merged)
+
+
+# DuckDB statements of the history and the baselines, as self-joins on the
+# party totals; the totals statement comes from the cohorts module.
+def _history_sql():
+    from ledgerlens.operators.cohorts import PARTY_TOTALS_SQL
+
+    return PARTY_TOTALS_SQL
+
+
+PARTY_HISTORY_SQL = "WITH totals AS (" + _history_sql() + """),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY entite_politique ORDER BY date_cumulatif) AS k FROM totals
+)
+SELECT o.entite_politique, o.annee_financiere, o.montant_cumulatif, o.donateurs, o.anciens_donateurs,
+  o.nouveaux_donateurs, o.cumulatif_anciens, o.cumulatif_nouveaux, o.pct_nouveaux_donateurs,
+  o.pct_cumulatif_nouveaux, o.date_cumulatif,
+  CAST(CASE WHEN d.date_cumulatif = o.date_cumulatif - INTERVAL 1 DAY THEN o.montant_cumulatif - d.montant_cumulatif END
+       AS DECIMAL(18,2)) AS diff_hier,
+  CAST(CASE WHEN w.date_cumulatif = o.date_cumulatif - INTERVAL 7 DAY THEN o.montant_cumulatif - w.montant_cumulatif END
+       AS DECIMAL(18,2)) AS diff_semaine
+FROM ordered o
+LEFT JOIN ordered d ON d.entite_politique = o.entite_politique AND d.k = o.k - 1
+LEFT JOIN ordered w ON w.entite_politique = o.entite_politique AND w.k = o.k - 7
+"""
+
+ASOF_BASELINES_SQL = "WITH totals AS (" + _history_sql() + """),
+dates AS (SELECT DISTINCT date_cumulatif AS d FROM totals),
+base AS (
+  SELECT l.d AS report_date,
+    (SELECT max(e.d) FROM dates e WHERE e.d < l.d) AS date_hier,
+    coalesce((SELECT max(e.d) FROM dates e WHERE e.d <= l.d - INTERVAL 7 DAY), (SELECT min(d) FROM dates))
+      AS date_lastweek
+  FROM dates l
+)
+SELECT report_date, date_hier, CAST(report_date - date_hier AS INTEGER) AS jours_hier,
+  date_lastweek, CAST(report_date - date_lastweek AS INTEGER) AS jours_lastweek
+FROM base
+"""

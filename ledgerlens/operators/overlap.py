@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import AMOUNT, DEFAULT_SCOPE, MIN_AMOUNT, MIN_PARTIES, MONEY, NAME, PARTY, POSTAL, SNAPSHOT, YEAR, Scope
+from ledgerlens.operators.clean import CLEAN_ROWS_SQL as _CLEAN_ROWS_SQL
 
 KEY = (SNAPSHOT, NAME, POSTAL, YEAR)
 
@@ -128,3 +129,72 @@ def party_pair_overlap(clean: DataFrame, min_amount=MIN_AMOUNT, scope: Scope = D
         stacked.select(SNAPSHOT, YEAR, "__p.code_a", "__p.code_b", F.col("__p.donateurs").cast("long").alias("donateurs"))
         .filter(F.col("donateurs") > 0)
     )
+
+
+# DuckDB statements of the multi-party tables as in the original study: filter
+# the rows at the threshold, count distinct parties, then join back.
+_MULTI_SQL = _CLEAN_ROWS_SQL + """,
+years AS (
+  SELECT snapshot_date, nom_prenom, code_postal, annee_financiere, count(DISTINCT entite_politique) AS n
+  FROM clean WHERE montant_total >= 50 AND annee_financiere IS NOT NULL
+  GROUP BY ALL HAVING count(DISTINCT entite_politique) >= 2
+),
+coded AS (
+  SELECT c.*, CASE c.entite_politique WHEN 'Coalition avenir Québec' THEN 'CAQ'
+    WHEN 'Parti conservateur du Québec' THEN 'PCQ' WHEN 'Parti libéral du Québec' THEN 'PLQ'
+    WHEN 'Parti québécois' THEN 'PQ' WHEN 'Québec solidaire' THEN 'QS' END AS code
+  FROM clean c
+),
+members AS (
+  SELECT y.n, c.* FROM years y JOIN coded c ON c.snapshot_date = y.snapshot_date
+    AND c.nom_prenom IS NOT DISTINCT FROM y.nom_prenom AND c.code_postal IS NOT DISTINCT FROM y.code_postal
+    AND c.annee_financiere = y.annee_financiere
+)
+"""
+
+ROWS_PER_YEAR_SQL = _CLEAN_ROWS_SQL + "SELECT snapshot_date, annee_financiere, count(*) AS n FROM clean GROUP BY ALL"
+DISTINCT_DONORS_SQL = _CLEAN_ROWS_SQL + "SELECT DISTINCT snapshot_date, nom_prenom, code_postal FROM clean"
+MULTI_PARTY_YEARS_SQL = _MULTI_SQL + "SELECT * FROM years"
+MULTI_PARTY_DONORS_SQL = _MULTI_SQL + """
+SELECT snapshot_date, nom_prenom, code_postal, count(*) AS annees FROM years GROUP BY ALL
+"""
+MULTI_PARTY_WIDE_SQL = _MULTI_SQL + """
+SELECT snapshot_date, nom_prenom, code_postal, annee_financiere, n,
+""" + ",\n".join(
+    f"  CAST(CASE WHEN count(*) FILTER (WHERE code = '{c}' AND montant_total IS NULL) > 0 THEN NULL "
+    f"ELSE coalesce(sum(montant_total) FILTER (WHERE code = '{c}'), 0) END AS DECIMAL(18,2)) AS {c}"
+    for c in ("CAQ", "PCQ", "PLQ", "PQ", "QS")
+) + """
+FROM members GROUP BY snapshot_date, nom_prenom, code_postal, annee_financiere, n
+"""
+PARTY_COMBINATIONS_SQL = _MULTI_SQL + """
+SELECT snapshot_date, nom_prenom, code_postal, annee_financiere,
+  string_agg(code, '-' ORDER BY code) AS combinaison
+FROM members GROUP BY snapshot_date, nom_prenom, code_postal, annee_financiere
+"""
+COMBINATION_COUNTS_SQL = _MULTI_SQL + """,
+combos AS (
+  SELECT snapshot_date, annee_financiere, string_agg(code, '-' ORDER BY code) AS combinaison
+  FROM members GROUP BY snapshot_date, nom_prenom, code_postal, annee_financiere
+),
+counted AS (SELECT snapshot_date, annee_financiere, combinaison, count(*) AS n FROM combos GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY snapshot_date ORDER BY annee_financiere DESC, n DESC, combinaison) AS rang
+  FROM counted
+)
+SELECT snapshot_date, annee_financiere, combinaison, n, CAST(rang AS INTEGER) AS rang FROM ranked WHERE rang <= 100
+"""
+PARTY_PAIR_OVERLAP_SQL = _CLEAN_ROWS_SQL + """,
+gave AS (
+  SELECT DISTINCT snapshot_date, nom_prenom, code_postal, annee_financiere,
+    CASE entite_politique WHEN 'Coalition avenir Québec' THEN 'CAQ'
+    WHEN 'Parti conservateur du Québec' THEN 'PCQ' WHEN 'Parti libéral du Québec' THEN 'PLQ'
+    WHEN 'Parti québécois' THEN 'PQ' WHEN 'Québec solidaire' THEN 'QS' END AS code
+  FROM clean WHERE montant_total >= 50 AND annee_financiere IS NOT NULL
+)
+SELECT a.snapshot_date, a.annee_financiere, a.code AS code_a, b.code AS code_b, count(*) AS donateurs
+FROM gave a JOIN gave b ON a.snapshot_date = b.snapshot_date AND a.annee_financiere = b.annee_financiere
+  AND a.nom_prenom IS NOT DISTINCT FROM b.nom_prenom AND a.code_postal IS NOT DISTINCT FROM b.code_postal
+  AND a.code < b.code
+GROUP BY ALL
+"""

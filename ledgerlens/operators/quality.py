@@ -140,3 +140,17 @@ def landing_audit(listing: DataFrame, register: DataFrame, folder: str = "data/"
         F.col("resultats").cast("int"),
         F.coalesce(F.col("__stale"), F.lit(False)).alias("perime"),
     )
+
+
+# DuckDB statements of the raw-line reports, over the accepted rows.
+def _contributions_sql():
+    from ledgerlens.sources.register import READ_CONTRIBUTIONS_SQL
+
+    return READ_CONTRIBUTIONS_SQL
+
+
+DUPLICATE_ROWS_REPORT_SQL = "WITH contrib AS (" + _contributions_sql() + """)
+SELECT snapshot_date, nom_prenom, code_postal, annee_financiere, entite_politique, type_dentite_politique,
+  montant_total, count(*) AS copies
+FROM contrib GROUP BY ALL HAVING count(*) > 1
+"""

@@ -174,3 +174,10 @@ def digest_switchers(net: DataFrame, totals: DataFrame, report_dates: DataFrame)
 def retention_candidates(posts: DataFrame, cutoff_year: int = RETENTION_CUTOFF_YEAR) -> DataFrame:
     """Distinct ids of posts created (in UTC) before the cutoff year; nothing is deleted."""
     return posts.filter(utc_year(F.col("created_at")) < cutoff_year).select("id_str").distinct()
+
+
+# DuckDB statement of the retention selection over the view timeline_posts.
+RETENTION_CANDIDATES_SQL = """
+SELECT DISTINCT id_str FROM timeline_posts
+WHERE year(timezone('UTC', created_at)) < 2023
+"""

@@ -24,6 +24,7 @@ from ledgerlens.config import (
 )
 from ledgerlens.functions.columns import join_null_safe, party_code
 from ledgerlens.operators.clean import CLEAN_COLUMNS
+from ledgerlens.operators.clean import CLEAN_ROWS_SQL as _CLEAN_ROWS_SQL
 from ledgerlens.operators.cohorts import Y, with_latest_year
 
 ORIGIN = "parti_origine"
@@ -238,3 +239,49 @@ def summary_history(summary: DataFrame) -> DataFrame:
     return summary.select(
         PARTY, "transfuges_entrants", "transfuges_sortants", "date", F.row_number().over(order).alias("rang")
     )
+
+
+# DuckDB statements of the switch tables, written as the original chain of
+# self-joins on the donor key (null-safe), as an independent check of the
+# one-aggregation form above.
+_SWITCH_SQL = _CLEAN_ROWS_SQL + r""",
+two AS (
+  SELECT c.*, y.y FROM clean c JOIN ymax y ON c.snapshot_date = y.snapshot_date
+  WHERE c.annee_financiere IN (y.y - 1, y.y)
+),
+counts AS (
+  SELECT snapshot_date, nom_prenom, code_postal, annee_financiere, count(*) AS n FROM two GROUP BY ALL
+),
+single AS (
+  SELECT t.* FROM two t JOIN counts k ON t.snapshot_date = k.snapshot_date
+    AND t.nom_prenom IS NOT DISTINCT FROM k.nom_prenom AND t.code_postal IS NOT DISTINCT FROM k.code_postal
+    AND t.annee_financiere = k.annee_financiere
+  WHERE k.n = 1
+),
+moves AS (
+  SELECT c.snapshot_date, c.nom_prenom, c.code_postal, c.entite_politique, c.annee_financiere,
+         p.entite_politique AS parti_origine
+  FROM single c JOIN single p ON c.snapshot_date = p.snapshot_date
+    AND c.nom_prenom IS NOT DISTINCT FROM p.nom_prenom AND c.code_postal IS NOT DISTINCT FROM p.code_postal
+  WHERE c.annee_financiere = c.y AND p.annee_financiere = c.y - 1 AND c.entite_politique <> p.entite_politique
+),
+flows AS (
+  SELECT entite_politique, parti_origine, count(*) AS n, snapshot_date AS date FROM moves GROUP BY ALL
+),
+ins AS (SELECT date, entite_politique, sum(n) AS e FROM flows GROUP BY ALL),
+outs AS (SELECT date, parti_origine AS entite_politique, sum(n) AS s FROM flows GROUP BY ALL),
+summary AS (
+  SELECT coalesce(i.entite_politique, o.entite_politique) AS entite_politique,
+    CAST(coalesce(i.e, 0) AS BIGINT) AS transfuges_entrants, CAST(coalesce(o.s, 0) AS BIGINT) AS transfuges_sortants,
+    coalesce(i.date, o.date) AS date
+  FROM ins i FULL JOIN outs o ON i.date = o.date AND i.entite_politique = o.entite_politique
+)
+"""
+
+SINGLE_PARTY_DONORS_SQL = _SWITCH_SQL + """
+SELECT snapshot_date, nom_prenom, code_postal, annee_financiere, entite_politique, type_dentite_politique,
+       montant_total, co_circ, nm_circ FROM single
+"""
+SWITCHERS_SQL = _SWITCH_SQL + "SELECT * FROM moves"
+SWITCH_FLOWS_SQL = _SWITCH_SQL + "SELECT * FROM flows"
+SWITCH_SUMMARY_SQL = _SWITCH_SQL + "SELECT * FROM summary"

@@ -51,3 +51,11 @@ def read_postal_file(spark: SparkSession, path: str, encoding: str = "UTF-8") ->
     )
     ordinal = F.struct("__file", "__block", "__pos")
     return frame.select(ordinal.alias("ordinal"), *POSTAL_FILE_COLUMNS)
+
+
+# DuckDB statement of the first-line-per-code lookup over the view postal_ridings.
+POSTAL_LOOKUP_SQL = """
+SELECT co_postl AS code_postal, co_circ, nm_circ FROM (
+  SELECT *, row_number() OVER (PARTITION BY co_postl ORDER BY ordinal) AS k FROM postal_ridings
+) WHERE k = 1
+"""

@@ -100,3 +100,35 @@ def read_register_files(spark: SparkSession, path: str, encoding: str = "UTF-8")
         F.col("_metadata.file_modification_time").alias("landed_at"),
         *RAW_COLUMNS,
     )
+
+
+# DuckDB statements of the version checks and the accepted rows, used as an
+# independent check over the view register_rows.
+VALIDATE_SNAPSHOTS_SQL = r"""
+WITH versions AS (
+  SELECT source_file, landed_at, count(*) AS lignes,
+         count(*) FILTER (WHERE regexp_full_match(annee_financiere, '[0-9]{4}')) AS lignes_annee_ok
+  FROM register_rows GROUP BY source_file, landed_at
+),
+named AS (
+  SELECT *, CASE WHEN regexp_full_match(source_file, '[0-9]{4}-[0-9]{2}-[0-9]{2}contributions-pro-fr\.csv')
+    THEN CAST(try_strptime(substr(source_file, 1, 10), '%Y-%m-%d') AS DATE) END AS snapshot_date,
+    max(landed_at) OVER (PARTITION BY source_file) AS latest
+  FROM versions
+),
+judged AS (
+  SELECT source_file, landed_at, snapshot_date, lignes, lignes_annee_ok,
+    CASE WHEN snapshot_date IS NULL THEN 'nom_invalide' WHEN lignes_annee_ok = 0 THEN 'page_erreur'
+         WHEN landed_at < latest THEN 'remplacee' END AS raison
+  FROM named
+)
+SELECT *, CASE WHEN raison IS NULL THEN 'accepte' ELSE 'rejete' END AS statut FROM judged
+"""
+
+READ_CONTRIBUTIONS_SQL = r"""
+WITH verdicts AS (""" + VALIDATE_SNAPSHOTS_SQL + r""")
+SELECT v.snapshot_date, r.nom_prenom, r.code_postal, r.annee_financiere, r.entite_politique,
+       r.type_dentite_politique, r.montant_total
+FROM register_rows r JOIN verdicts v ON r.source_file = v.source_file AND r.landed_at = v.landed_at
+WHERE v.statut = 'accepte'
+"""
