@@ -203,9 +203,7 @@ def history_upsert(stored: DataFrame | None, new_totals: DataFrame) -> DataFrame
     if stored is None:
         merged = fresh
     else:
-        kept = stored.select(*base_columns).join(
-            F.broadcast(fresh.select(DATE).distinct()), DATE, "left_anti"
-        )
+        kept = stored.join(F.broadcast(fresh.select(DATE).distinct()), DATE, "left_anti").select(*base_columns)
         merged = kept.unionByName(fresh)
     return party_history(merged)
 
