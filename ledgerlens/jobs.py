@@ -13,7 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import changes, cohorts, estimates, history, overlap, quality, reports, switching
+from ledgerlens.operators import (
+    changes,
+    cohorts,
+    estimates,
+    history,
+    identity,
+    overlap,
+    projection,
+    propensity,
+    quality,
+    reports,
+    switching,
+)
 from ledgerlens.operators.clean import (
     canonical_parties as _canonical_parties,
     clean_contributions as _clean_contributions,
@@ -351,6 +363,20 @@ def riding_switch_balance(spark, root):
     return switching.riding_switch_balance(switching.switchers_with_riding(clean_rows(spark, root)))
 
 
+def switcher_propensity(spark, root):
+    return propensity.switcher_propensity(clean_rows(spark, root))
+
+
+# Donor identity and forecasts.
+
+def donor_identity_clusters(spark, root):
+    return identity.donor_identity_clusters(clean_rows(spark, root))
+
+
+def year_end_projection(spark, root):
+    return projection.year_end_projection(cohorts.party_totals(clean_rows(spark, root)))
+
+
 # Report tables.
 
 def _report_inputs(spark, root, out):
