@@ -68,8 +68,14 @@ def donor_identity_clusters(clean: DataFrame) -> DataFrame:
     runs = linked.withColumn(
         "__run", F.sum(F.when(F.col("__moved"), 0).otherwise(1)).over(by_start.rowsBetween(Window.unboundedPreceding, 0))
     )
-    members = keys.join(runs.select("nom_normalise", "code_normalise", "__run", "__moved", "__g_keys"),
-                        ["nom_normalise", "code_normalise"], "inner")
+    # Null-safe on both keys: a missing name or postal code is still a key.
+    run_of = runs.select(
+        F.col("nom_normalise").alias("__r_nom"), F.col("code_normalise").alias("__r_code"), "__run"
+    )
+    members = keys.join(
+        run_of,
+        F.col("nom_normalise").eqNullSafe(F.col("__r_nom")) & F.col("code_normalise").eqNullSafe(F.col("__r_code")),
+    ).drop("__r_nom", "__r_code")
     key_text = F.concat_ws("|", F.coalesce(F.col(NAME), F.lit("")), F.coalesce(F.col(POSTAL), F.lit("")))
     cluster = Window.partitionBy("nom_normalise", "__run")
     out = members.withColumns(

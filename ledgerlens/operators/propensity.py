@@ -24,7 +24,10 @@ from ledgerlens.operators.cohorts import amount_band, latest_years
 CELL_PRIOR = 20.0
 PARTY_PRIOR = 50.0
 
-TENURE = F.when(F.col("__tenure") >= 4, F.lit("4+")).otherwise(F.col("__tenure").cast("string"))
+
+def tenure_bucket(years_given):
+    """'1', '2', '3' or '4+' years of giving up to and including this one."""
+    return F.when(years_given >= 4, F.lit("4+")).otherwise(years_given.cast("string"))
 
 
 def donor_years(clean: DataFrame) -> DataFrame:
@@ -42,7 +45,7 @@ def donor_years(clean: DataFrame) -> DataFrame:
             "__next_party": F.lead(PARTY).over(donor),
             "__next_rows": F.lead("__rows").over(donor),
         }
-    ).withColumns({"tranche": amount_band(F.col("__amount")), "anciennete": TENURE})
+    ).withColumns({"tranche": amount_band(F.col("__amount")), "anciennete": tenure_bucket(F.col("__tenure"))})
 
 
 def training_examples(years: DataFrame, latest: DataFrame, last_target_offset: int = 1) -> DataFrame:
