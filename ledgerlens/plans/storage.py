@@ -49,11 +49,12 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
 def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace exactly the partitions present in `df`, never appending to one.
 
-    Rows are clustered by the partition column first so each date is written
-    by few tasks into few files.
+    Rows are rebalanced by the partition column first, so each date is
+    written into few files; with adaptive execution a date larger than the
+    advisory partition size is split over several tasks instead of one.
     """
     (
-        df.repartition(partition_col)
+        clustered_by(df, partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
@@ -61,6 +62,11 @@ def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     )
 
 
+def clustered_by(df: DataFrame, column: str) -> DataFrame:
+    """Rows grouped by `column` for a partitioned write, big groups split, small ones merged."""
+    return df.hint("rebalance", column)
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Write `df` as one table, replacing any previous content."""
     df.write.mode("overwrite").parquet(path)
