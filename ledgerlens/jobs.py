@@ -27,7 +27,9 @@ from ledgerlens.operators import (
     switching,
 )
 from ledgerlens.operators.clean import (
+    CLEAN_COLUMNS,
     canonical_parties as _canonical_parties,
+    clean_with_latest_year,
     clean_contributions as _clean_contributions,
     enrich_riding as _enrich_riding,
     filter_scope as _filter_scope,
@@ -63,8 +65,13 @@ def contributions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Clean rows of all snapshots, computed from the raw tables."""
-    return _clean_contributions(contributions(spark, root), _ridings(spark, root))
+    """Clean rows of all snapshots, computed from the raw tables.
+
+    Each row also carries its snapshot's latest fiscal year in column __Y,
+    found in the same pass as the version checks, so the operators that need
+    it do not clean the register a second time.
+    """
+    return clean_with_latest_year(_register(spark, root), _ridings(spark, root))
 
 
 # Ingest and cleaning.
@@ -120,9 +127,8 @@ def enrich_riding(spark, root):
 def clean_contributions(spark, root):
     """Write the clean rows partitioned by snapshot date and return the stored table."""
     out = new_run_folder(spark, "clean_contributions")
-    write_partitions(clean_rows(spark, root), f"{out}/clean", "snapshot_date")
-    stored = spark.read.parquet(f"{out}/clean")
-    return stored.select(*[c for c in clean_rows(spark, root).columns])
+    write_partitions(clean_rows(spark, root).select(*CLEAN_COLUMNS), f"{out}/clean", "snapshot_date")
+    return spark.read.parquet(f"{out}/clean").select(*CLEAN_COLUMNS)
 
 
 def unmatched_postal_codes(spark, root):

@@ -26,6 +26,7 @@ from ledgerlens.config import (
 from ledgerlens.functions.joins import broadcast_if_small
 from ledgerlens.functions.parsing import parse_amount, parse_year
 from ledgerlens.sources.postal import postal_lookup
+from ledgerlens.sources.register import read_contributions
 
 CLEAN_COLUMNS = (SNAPSHOT, NAME, POSTAL, YEAR, PARTY, KIND, AMOUNT, RIDING_CODE, RIDING_NAME)
 
@@ -56,12 +57,13 @@ def filter_scope(rows: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     return rows.filter(in_scope(F.col(PARTY), F.col(KIND), scope))
 
 
-def enrich_riding(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+def enrich_riding(rows: DataFrame, lookup: DataFrame, keep: tuple = ()) -> DataFrame:
     """Attach co_circ and nm_circ by exact postal code; unmatched rows keep a null riding.
 
-    `lookup` has one row per code, so the row count is unchanged.
+    `lookup` has one row per code, so the row count is unchanged.  Columns
+    named in `keep` are carried after the clean columns.
     """
-    return rows.join(broadcast_if_small(lookup), POSTAL, "left").select(*CLEAN_COLUMNS)
+    return rows.join(broadcast_if_small(lookup), POSTAL, "left").select(*CLEAN_COLUMNS, *keep)
 
 
 def clean_contributions(contributions: DataFrame, ridings: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -71,7 +73,29 @@ def clean_contributions(contributions: DataFrame, ridings: DataFrame, scope: Sco
     lookup file (with its ordinal).
     """
     scoped = filter_scope(canonical_parties(parse_measures(contributions), scope), scope)
-    return enrich_riding(scoped, postal_lookup(ridings))
+    keep = tuple(c for c in contributions.columns if c == LATEST_YEAR)
+    return enrich_riding(scoped, postal_lookup(ridings), keep)
+
+
+# Name of the column carrying each snapshot's latest fiscal year (Y) when it
+# is known before cleaning.
+LATEST_YEAR = "__Y"
+
+
+def latest_year_of_version(scope: Scope = DEFAULT_SCOPE):
+    """Aggregate: the greatest readable fiscal year among a version's in-scope rows.
+
+    Computed in the same pass as the version checks, it is the Y of the
+    snapshot that version becomes, found without cleaning the rows twice.
+    """
+    kept = in_scope(canonical_party(F.col(PARTY), scope), F.col(KIND), scope)
+    return F.max(F.when(kept, parse_year(F.col(YEAR))))
+
+
+def clean_with_latest_year(register: DataFrame, ridings: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Clean rows of every accepted version, each carrying its snapshot's Y in column __Y."""
+    contributions = read_contributions(register, {LATEST_YEAR: latest_year_of_version(scope)})
+    return clean_contributions(contributions, ridings, scope)
 
 
 # DuckDB statement of the clean rows over the raw tables (views register_rows

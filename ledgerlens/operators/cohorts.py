@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from ledgerlens.config import AMOUNT, MONEY, NAME, PARTY, POSTAL, RIDING_CODE, RIDING_NAME, SNAPSHOT, YEAR
 from ledgerlens.functions.columns import join_null_safe, strict_sum
 from ledgerlens.functions.joins import per_snapshot
-from ledgerlens.operators.clean import CLEAN_COLUMNS, CLEAN_ROWS_SQL
+from ledgerlens.operators.clean import CLEAN_COLUMNS, CLEAN_ROWS_SQL, LATEST_YEAR
 
-Y = "__Y"
+Y = LATEST_YEAR
 
 TOTAL_MEASURES = (
     "montant_cumulatif",
@@ -44,8 +44,14 @@ def latest_years(clean: DataFrame) -> DataFrame:
 
 
 def with_latest_year(clean: DataFrame) -> DataFrame:
-    """Clean rows with a non-null year, each carrying its snapshot's Y in column __Y."""
+    """Clean rows with a non-null year, each carrying its snapshot's Y in column __Y.
+
+    Rows that already carry __Y (see `clean_with_latest_year`) are used as
+    they are; otherwise Y is aggregated per snapshot and broadcast back.
+    """
     dated = clean.filter(F.col(YEAR).isNotNull())
+    if Y in clean.columns:
+        return dated
     return dated.join(per_snapshot(latest_years(clean)), SNAPSHOT)
 
 

@@ -8,7 +8,7 @@ year is a saved error page.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,55 +23,67 @@ REGISTER_SCHEMA = T.StructType(
 )
 
 
-def validate_snapshots(register: DataFrame) -> DataFrame:
-    """One row per saved version (source_file, landed_at) with its verdict.
+def version_summary(register: DataFrame, measures: dict | None = None) -> DataFrame:
+    """One row per saved version (source_file, landed_at): its lines and lines with a four-digit year.
 
-    raison is the first that applies of 'nom_invalide', 'page_erreur' and
-    'remplacee'; statut is 'accepte' when there is none.
+    `measures` maps names to further aggregate columns computed in the same
+    pass, so a caller needing a per-version figure does not scan the rows again.
     """
-    versions = register.groupBy("source_file", "landed_at").agg(
+    extra = [agg.alias(name) for name, agg in (measures or {}).items()]
+    return register.groupBy("source_file", "landed_at").agg(
         F.count(F.lit(1)).alias("lignes"),
         F.count_if(is_four_digit_year(F.col(YEAR))).alias("lignes_annee_ok"),
+        *extra,
     )
-    # One row per file; bounded by the number of files, not their size.
-    latest = versions.groupBy("source_file").agg(F.max("landed_at").alias("__latest"))
+
+
+def judge_versions(versions: DataFrame) -> DataFrame:
+    """Add snapshot_date, raison and statut to a version summary.
+
+    The latest landing of each file is a window over the summary, which has
+    one row per saved version: bounded by the number of files, not their size.
+    """
+    latest = F.max("landed_at").over(Window.partitionBy("source_file"))
     day = raw_file_date(F.col("source_file"))
     raison = (
         F.when(day.isNull(), F.lit("nom_invalide"))
         .when(F.col("lignes_annee_ok") == 0, F.lit("page_erreur"))
-        .when(F.col("landed_at") < F.col("__latest"), F.lit("remplacee"))
+        .when(F.col("landed_at") < latest, F.lit("remplacee"))
     )
-    return (
-        versions.join(latest, "source_file")
-        .select(
-            "source_file",
-            "landed_at",
-            day.alias(SNAPSHOT),
-            "lignes",
-            "lignes_annee_ok",
-            raison.alias("raison"),
-        )
-        .withColumn("statut", F.when(F.col("raison").isNull(), "accepte").otherwise("rejete"))
+    return versions.withColumns({SNAPSHOT: day, "raison": raison}).withColumn(
+        "statut", F.when(F.col("raison").isNull(), "accepte").otherwise("rejete")
+    )
+
+
+def validate_snapshots(register: DataFrame) -> DataFrame:
+    """One row per saved version (source_file, landed_at) with its verdict.
+
+    raison is the first that applies of 'nom_invalide', 'page_erreur' and
+    'remplacee'; statut is 'accepte' when there is none.
+    """
+    return judge_versions(version_summary(register)).select(
+        "source_file", "landed_at", SNAPSHOT, "lignes", "lignes_annee_ok", "raison", "statut"
     )
 
 
-def accepted_versions(register: DataFrame) -> DataFrame:
-    """(source_file, landed_at, snapshot_date) of the versions whose rows are used."""
+def accepted_versions(register: DataFrame, measures: dict | None = None) -> DataFrame:
+    """(source_file, landed_at, snapshot_date, *measures) of the versions whose rows are used."""
     return (
-        validate_snapshots(register)
+        judge_versions(version_summary(register, measures))
         .filter(F.col("statut") == "accepte")
-        .select("source_file", "landed_at", SNAPSHOT)
+        .select("source_file", "landed_at", SNAPSHOT, *(measures or {}))
     )
 
 
-def read_contributions(register: DataFrame) -> DataFrame:
+def read_contributions(register: DataFrame, measures: dict | None = None) -> DataFrame:
     """Rows of every accepted version with the snapshot date, values untouched.
 
     The accepted versions hold one row per raw file name, that is at most one
-    per calendar date, so they are broadcast to the scan of the rows.
+    per calendar date, so they are broadcast to the scan of the rows.  Any
+    per-version `measures` (see `version_summary`) ride along as columns.
     """
-    accepted = F.broadcast(accepted_versions(register))
-    return register.join(accepted, ["source_file", "landed_at"]).select(SNAPSHOT, *RAW_COLUMNS)
+    accepted = F.broadcast(accepted_versions(register, measures))
+    return register.join(accepted, ["source_file", "landed_at"]).select(SNAPSHOT, *RAW_COLUMNS, *(measures or {}))
 
 
 def read_register_files(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
