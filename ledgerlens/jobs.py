@@ -379,6 +379,10 @@ def donor_identity_clusters(spark, root):
     return identity.donor_identity_clusters(clean_rows(spark, root))
 
 
+def identity_adjusted_totals(spark, root):
+    return identity.identity_adjusted_totals(clean_rows(spark, root))
+
+
 def year_end_projection(spark, root):
     return projection.year_end_projection(cohorts.party_totals(clean_rows(spark, root)))
 

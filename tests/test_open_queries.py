@@ -272,3 +272,34 @@ def test_propensity_ignores_null_years_and_keeps_null_amounts(spark):
     scores = {(r["nom_prenom"], r["annee_financiere"]): r for r in switcher_propensity(clean_frame(spark, rows)).collect()}
     assert ("Donor X", None) not in scores
     assert scores[("Donor Y", 2025)]["tranche"] == "nul"
+
+
+# Totals over identity clusters.
+
+def test_identity_adjusted_totals_equal_totals_over_hand_clusters(spark):
+    from ledgerlens.operators.cohorts import party_totals
+    from ledgerlens.operators.identity import identity_adjusted_totals
+
+    rows = IDENTITY_ROWS + [
+        # The move of Gagnon, Luc makes this year-2024 row returning for PLQ by cluster, new by key.
+        (DAY, "Gagnon, Luc", "H7M8N9", 2024, PLQ, 40),
+        (DAY, "Roy, Marie", "J0K2L0", 2024, CAQ, None),
+    ]
+    clean = clean_frame(spark, rows).withColumns({"co_circ": F.lit(None).cast("string"), "nm_circ": F.lit(None).cast("string")})
+    label = {}
+    for i, keys in enumerate(sorted(clusters_by_hand(rows), key=sorted)):
+        for key in keys:
+            label[key] = f"cluster {i}"
+    relabelled = clean_frame(spark, [(d, label.get((n, p), n), None, y, party, a) for d, n, p, y, party, a in rows])
+    relabelled = relabelled.withColumns({"co_circ": F.lit(None).cast("string"), "nm_circ": F.lit(None).cast("string")})
+
+    got = {(r["date_cumulatif"], r["entite_politique"]): r for r in identity_adjusted_totals(clean).collect()}
+    want = {(r["date_cumulatif"], r["entite_politique"]): r for r in party_totals(relabelled).collect()}
+    by_key = {(r["date_cumulatif"], r["entite_politique"]): r for r in party_totals(clean).collect()}
+    assert set(got) == set(want) == set(by_key)
+    for k, r in got.items():
+        assert tuple(r)[:-1] == tuple(want[k])
+        assert r["nouveaux_par_cle"] == by_key[k]["nouveaux_donateurs"]
+        assert r["donateurs"] == by_key[k]["donateurs"]
+    plq = got[(DAY, PLQ)]
+    assert plq["anciens_donateurs"] == 1 and plq["nouveaux_donateurs"] == 0 and plq["nouveaux_par_cle"] == 1
