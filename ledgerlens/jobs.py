@@ -390,8 +390,9 @@ def year_end_projection(spark, root):
 # Report tables.
 
 def _report_inputs(spark, root, out):
-    clean = clean_rows(spark, root)
-    results = refresh.compute_results(clean)
+    """Write the clean rows once, then the three result kinds the report reads, all from that table."""
+    write_partitions(clean_rows(spark, root).select(*CLEAN_COLUMNS), f"{out}/clean", "snapshot_date")
+    results = refresh.compute_results(spark.read.parquet(f"{out}/clean"))
     for kind in ("cumulatif", "transfuges_od", "transfuges_summary"):
         write_table(results[kind], f"{out}/{kind}")
     return (
