@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import AMOUNT, NAME, PARTY, POSTAL, SNAPSHOT, YEAR
-from ledgerlens.operators.cohorts import amount_band, latest_years
+from ledgerlens.operators.cohorts import Y, amount_band, with_latest_year
 
 # Pseudo-counts of the shrinkage toward the party rate and the overall rate.
 CELL_PRIOR = 20.0
@@ -31,8 +31,8 @@ def tenure_bucket(years_given):
 
 
 def donor_years(clean: DataFrame) -> DataFrame:
-    """Per snapshot, donor and year: rows, main party, its amount and years given so far."""
-    per_year = clean.filter(F.col(YEAR).isNotNull()).groupBy(SNAPSHOT, NAME, POSTAL, YEAR).agg(
+    """Per snapshot, donor and year: rows, main party, its amount and years given so far, with Y."""
+    per_year = with_latest_year(clean).groupBy(SNAPSHOT, Y, NAME, POSTAL, YEAR).agg(
         F.count(F.lit(1)).alias("__rows"),
         F.max_by(PARTY, F.coalesce(F.col(AMOUNT), F.lit(0))).alias(PARTY),
         F.sum(AMOUNT).alias("__amount"),
@@ -48,18 +48,14 @@ def donor_years(clean: DataFrame) -> DataFrame:
     ).withColumns({"tranche": amount_band(F.col("__amount")), "anciennete": tenure_bucket(F.col("__tenure"))})
 
 
-def training_examples(years: DataFrame, latest: DataFrame, last_target_offset: int = 1) -> DataFrame:
+def training_examples(years: DataFrame, last_target_offset: int = 1) -> DataFrame:
     """Single-party transitions (y, y+1) with y+1 at most Y - last_target_offset."""
-    return (
-        years.join(F.broadcast(latest), SNAPSHOT)
-        .filter(
-            (F.col("__rows") == 1)
-            & (F.col("__next_rows") == 1)
-            & (F.col("__next_year") == F.col(YEAR) + 1)
-            & (F.col("__next_year") <= F.col("__Y") - last_target_offset)
-        )
-        .withColumn("__switched", (F.col("__next_party") != F.col(PARTY)).cast("double"))
-    )
+    return years.filter(
+        (F.col("__rows") == 1)
+        & (F.col("__next_rows") == 1)
+        & (F.col("__next_year") == F.col(YEAR) + 1)
+        & (F.col("__next_year") <= F.col(Y) - last_target_offset)
+    ).withColumn("__switched", (F.col("__next_party") != F.col(PARTY)).cast("double"))
 
 
 def switch_rates(examples: DataFrame) -> DataFrame:
@@ -84,12 +80,11 @@ def switcher_propensity(clean: DataFrame, last_target_offset: int = 1, score_off
     entite_politique (main party that year), tranche, anciennete, score (0-1),
     exemples (training examples behind the score's cell).
     """
-    latest = latest_years(clean)
     years = donor_years(clean)
-    rates = switch_rates(training_examples(years, latest, last_target_offset))
+    rates = switch_rates(training_examples(years, last_target_offset))
     party_rates = rates.groupBy(SNAPSHOT, PARTY).agg(F.max("__party_rate").alias("__p_rate"), F.max("__base").alias("__b"))
     overall = rates.groupBy(SNAPSHOT).agg(F.max("__base").alias("__o"))
-    current = years.join(F.broadcast(latest), SNAPSHOT).filter(F.col(YEAR) == F.col("__Y") - score_offset)
+    current = years.filter(F.col(YEAR) == F.col(Y) - score_offset)
     scored = (
         current.join(F.broadcast(rates.select(SNAPSHOT, PARTY, "tranche", "anciennete", "__rate", "exemples")),
                      [SNAPSHOT, PARTY, "tranche", "anciennete"], "left")

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.identity import donor_identity_clusters
 from ledgerlens.operators.projection import year_end_projection
 from ledgerlens.operators.propensity import donor_years, switch_rates, switcher_propensity, training_examples
-from ledgerlens.operators.cohorts import latest_years
 
 CLEAN_SCHEMA = (
     "snapshot_date date, nom_prenom string, code_postal string, annee_financiere int, "
@@ -229,7 +228,7 @@ def rates_by_hand(rows):
 def test_propensity_rates_equal_the_rule_worked_by_hand(spark):
     rows = planted_register(400, seed=3)
     clean = clean_frame(spark, rows)
-    rates = switch_rates(training_examples(donor_years(clean), latest_years(clean)))
+    rates = switch_rates(training_examples(donor_years(clean)))
     got = {(r["entite_politique"], r["tranche"], r["anciennete"]): r["__rate"] for r in rates.collect()}
     want = rates_by_hand(rows)
     assert set(got) == set(want)
