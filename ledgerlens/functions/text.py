@@ -28,4 +28,5 @@ def money_text(value: Column) -> Column:
 def percent_text(ratio: Column) -> Column:
     """A 0-1 ratio as a percentage with one decimal, as '45.0%'; null is 'NA'."""
     pct = F.bround(ratio.cast("double") * 100, 1)
-    return F.coalesce(F.concat(F.format_string("%.1f", pct), F.lit("%")), F.lit("NA"))
+    # format_string prints a null argument as text, so test for null first.
+    return F.when(pct.isNotNull(), F.concat(F.format_string("%.1f", pct), F.lit("%"))).otherwise(F.lit("NA"))
