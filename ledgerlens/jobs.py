@@ -74,6 +74,23 @@ def clean_rows(spark: SparkSession, root: str) -> DataFrame:
     return clean_with_latest_year(_register(spark, root), _ridings(spark, root))
 
 
+def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write `df` once into a fresh run folder and return the stored table.
+
+    Used for small results that a job reads in several branches: each branch
+    prunes other columns, so Spark cannot share one computation between them,
+    and without this each would clean the register again.
+    """
+    path = f"{new_run_folder(spark, name)}/{name}"
+    write_table(df, path)
+    return spark.read.parquet(path)
+
+
+def stored_party_totals(spark: SparkSession, root: str) -> DataFrame:
+    """The party totals of every snapshot, computed once and read back (dates x parties rows)."""
+    return written(spark, cohorts.party_totals(clean_rows(spark, root)), "party_totals")
+
+
 # Ingest and cleaning.
 
 def snapshot_catalog(spark, root):
@@ -219,7 +236,7 @@ def riding_history(spark, root):
 
 
 def latest_snapshot(spark, root):
-    return history.latest_snapshot(cohorts.party_totals(clean_rows(spark, root)))
+    return history.latest_snapshot(stored_party_totals(spark, root))
 
 
 def asof_baselines(spark, root):
@@ -227,7 +244,7 @@ def asof_baselines(spark, root):
 
 
 def asof_deltas(spark, root):
-    totals = cohorts.party_totals(clean_rows(spark, root))
+    totals = stored_party_totals(spark, root)
     return history.asof_deltas(totals, history.asof_baselines(totals))
 
 
@@ -236,11 +253,11 @@ def snapshot_movers(spark, root):
 
 
 def weekly_party_totals(spark, root):
-    return history.weekly_party_totals(cohorts.party_totals(clean_rows(spark, root)))
+    return history.weekly_party_totals(stored_party_totals(spark, root))
 
 
 def trend_series(spark, root):
-    return history.trend_series(cohorts.party_totals(clean_rows(spark, root)))
+    return history.trend_series(stored_party_totals(spark, root))
 
 
 def history_upsert(spark, root):
@@ -402,11 +419,15 @@ def _report_inputs(spark, root, out):
     )
 
 
+def stored_switch_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Switchers arriving and leaving per snapshot and party, computed once and read back."""
+    flows = switching.switch_flows(switching.switchers(clean_rows(spark, root)))
+    return written(spark, switching.switch_summary(flows), "switch_summary")
+
+
 def scoreboard(spark, root):
-    clean = clean_rows(spark, root)
-    totals = cohorts.party_totals(clean)
-    summary = switching.switch_summary(switching.switch_flows(switching.switchers(clean)))
-    return reports.scoreboard(history.party_history(totals), summary)
+    totals = stored_party_totals(spark, root)
+    return reports.scoreboard(history.party_history(totals), stored_switch_summary(spark, root))
 
 
 def scoreboard_display(spark, root):
@@ -422,9 +443,8 @@ def digest_donors(spark, root):
 
 
 def digest_switchers(spark, root):
-    clean = clean_rows(spark, root)
-    totals = cohorts.party_totals(clean)
-    net = switching.net_migration(switching.switch_summary(switching.switch_flows(switching.switchers(clean))))
+    totals = stored_party_totals(spark, root)
+    net = switching.net_migration(stored_switch_summary(spark, root))
     return reports.digest_switchers(net, totals, all_report_dates(totals))
 
 
