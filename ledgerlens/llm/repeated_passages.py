@@ -25,6 +25,7 @@ from ledgerlens.llm.words import Words, chunks, mix, run_hashes, split_words
 WINDOW = 20
 MOST_ENTRIES = 1_000_000
 ASKED = "bucket int, hashes binary, docs binary, places binary"
+PART = "part int, docs binary, marks binary"
 FOUND = "doc_id long, marks array<long>"
 
 Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -76,18 +77,22 @@ def _asks(parts: list[Entries], buckets: int, all_but_first: bool, task: int) ->
     )
 
 
-def _by_document(docs: np.ndarray, marks: np.ndarray) -> pa.RecordBatch:
+def _by_document(found: pa.Table) -> pa.Table:
+    """One row per document of the part, with all its marks."""
+    docs, marks = (np.frombuffer(b"".join(found[c].to_pylist()), np.int64) for c in ("docs", "marks"))
     order = np.argsort(docs, kind="stable")
     docs, marks = docs[order], marks[order]
-    edges = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]])) if len(docs) else np.zeros(0, np.int64)
+    edges = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])) if len(docs) else np.zeros(0, np.int64)
     offsets = np.append(edges, len(docs)).astype(np.int32)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(docs[edges]), pa.ListArray.from_arrays(pa.array(offsets), pa.array(marks))], ["doc_id", "marks"]
-    )
+    lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(marks))
+    return pa.table({"doc_id": pa.array(docs[edges]), "marks": lists})
+
 
+def _answer(all_but_first: bool, parts: int) -> Callable[[pa.Table], pa.Table]:
+    """Judge a bucket: the documents with repeated hashes, marked by hash, or by place where one stays.
 
-def _answer(all_but_first: bool) -> Callable[[pa.Table], pa.Table]:
-    """Judge a bucket: the documents with repeated hashes, marked by hash, or by place where one stays."""
+    What is found is packed by parts of the documents, so that the rows don't grow with them.
+    """
 
     def answer(asked: pa.Table) -> pa.Table:
         entries, docs, marks = [], [], []
@@ -102,14 +107,25 @@ def _answer(all_but_first: bool) -> Callable[[pa.Table], pa.Table]:
             (hashes, whose, places), _, again = _repeated(_join(entries), all_but_first)
             docs.append(whose[again])
             marks.append((places if all_but_first else hashes.view(np.int64))[again])
-        return pa.Table.from_batches([_by_document(np.concatenate(docs), np.concatenate(marks))])
+        whose, marked = np.concatenate(docs), np.concatenate(marks)
+        part = (mix(whose.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        edges = np.searchsorted(part[order], np.arange(parts + 1))
+        spans = [(i, a, b) for i, (a, b) in enumerate(zip(edges, edges[1:], strict=False)) if a < b]
+        return pa.table(
+            {
+                "part": pa.array([i for i, _, _ in spans], pa.int32()),
+                "docs": pa.array([whose[order[a:b]].tobytes() for _, a, b in spans], pa.binary()),
+                "marks": pa.array([marked[order[a:b]].tobytes() for _, a, b in spans], pa.binary()),
+            }
+        )
 
     return answer
 
 
 def _repeats(docs: DataFrame, entries: Callable[[pa.RecordBatch], Entries], all_but_first: bool) -> DataFrame:
     """(doc_id, marks) of the entries whose hash occurs again anywhere."""
-    buckets = 4 * partitions(docs.sparkSession)
+    buckets = partitions(docs.sparkSession)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[Entries] = []
@@ -126,8 +142,8 @@ def _repeats(docs: DataFrame, entries: Callable[[pa.RecordBatch], Entries], all_
         if parts:
             yield from _asks(parts, buckets, all_but_first, task)
 
-    found = docs.mapInArrow(ask, ASKED).groupBy("bucket").applyInArrow(_answer(all_but_first), FOUND)
-    return stored(found.groupBy("doc_id").agg(F.flatten(F.collect_list("marks")).alias("marks")), "repeats")
+    found = docs.mapInArrow(ask, ASKED).groupBy("bucket").applyInArrow(_answer(all_but_first, buckets), PART)
+    return stored(found.groupBy("part").applyInArrow(_by_document, FOUND), "repeats")
 
 
 def _stand_ins(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
