@@ -8,8 +8,10 @@ of their weighted Jaccard similarity, and the work depends on the size of the
 document plus that of the signature, not on their product.
 
 Signatures are cut into bands.  Documents that agree in a whole band form a
-bucket; all of a bucket are compared with one of its documents, and those that
-differ from it with another, until none is left.  Each comparison is exact.
+bucket, and all of a bucket are compared with one of its documents, so the work
+grows with the documents and not with their pairs.  Where some differ from it,
+the bucket is divided by twice as many bands, until the whole signature is
+used.  Each comparison is exact.
 """
 
 from __future__ import annotations
@@ -129,18 +131,21 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(near, pa.bool_())], ["a", "b", "near"])
 
 
-def _links(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of similar documents that connect all similar ones; `members` has (band, doc_id)."""
-    links, runs = None, None
+def _links(docs: DataFrame, signed: DataFrame) -> DataFrame:
+    """Pairs (a, b) of similar documents that connect the similar ones; `signed` has (doc_id, bands)."""
+    links, runs, width = None, None, 1
     while True:
-        # Another document leads each band, so that one unlike the others can't part them everywhere.
+        # The bands from each one on, going round.
+        ring = F.concat("bands", "bands")
+        band = F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda i: F.xxhash64(i, F.slice(ring, i, F.lit(width))))
+        members = stored(signed.select("doc_id", F.explode(band).alias("band")), "members")
+        # Another document leads each bucket, so that one unlike the others can't part them everywhere.
         lead = F.struct(F.xxhash64("doc_id", "band").alias("order"), "doc_id")
         groups = members.groupBy("band").agg(
             F.min(lead)["doc_id"].alias("leader"), F.count(F.lit(1)).alias("group_size")
         )
         groups = stored(groups.filter("group_size > 1"), "buckets")
-        led = join_groups(members, groups, ["band"], members.count()).select("band", "doc_id", "leader")
-        led = stored(led, "bucket_members")
+        led = stored(join_groups(members, groups, ["band"], members.count()).select("band", "doc_id", "leader"), "led")
         if runs is None:
             texts = docs.join(led.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text")
             runs = stored(texts.mapInArrow(_sets, "doc_id long, runs binary").dropDuplicates(["doc_id"]), "runs")
@@ -150,10 +155,15 @@ def _links(docs: DataFrame, members: DataFrame) -> DataFrame:
         judged = stored(judged, "compared")
         near = judged.filter("near").select("a", "b")
         links = near if links is None else links.unionByName(near)
-        apart = judged.filter("not near").select(F.col("a").alias("doc_id"), F.col("b").alias("leader"))
-        if apart.isEmpty():
+        if width == BANDS:
+            return links
+        width = min(2 * width, BANDS)
+        # All members of a bucket go on with those that differ from its leader.
+        apart = judged.filter("not near").select(F.col("b").alias("leader")).distinct()
+        mixed = led.join(apart, "leader", "left_semi").select("doc_id").distinct()
+        signed = stored(signed.join(mixed, "doc_id", "left_semi"), "divided")
+        if signed.isEmpty():
             return links
-        members = stored(led.join(apart, ["doc_id", "leader"], "left_semi").select("band", "doc_id"), "members")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -173,9 +183,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     copies = filled.groupBy("whole", "sum").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("group_size"))
     same = join_groups(filled, stored(copies, "copies"), ["whole", "sum"], filled.count())
     same = stored(same.select("doc_id", "first_id", F.when(F.col("doc_id") == F.col("first_id"), F.col("bands")).alias("bands")), "same")
-    members = same.filter("bands is not null").select(F.explode("bands").alias("band"), "doc_id").distinct()
+    signed_once = same.filter("bands is not null").select("doc_id", "bands").dropDuplicates(["doc_id"])
     near = components(
-        _links(docs, stored(members, "members")).unionByName(same.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
+        _links(docs, signed_once).unionByName(same.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
     )
     classes = near.select(F.col("a").alias("doc_id"), F.col("b").alias("class_id"))
     return signed.select("doc_id").join(classes, "doc_id", "left").select(
