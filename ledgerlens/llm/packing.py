@@ -29,7 +29,7 @@ from ledgerlens.llm.tables import row_id, shown_id, stored, table
 LENGTH = 1024
 END_ID = 2
 VOCABULARY = "byte_bpe_50k.json"
-KEPT_WORDS = 500_000
+KEPT_WORDS = 1_200_000
 
 _ID_BYTES = 4
 _STRETCH = re.compile(r"[ \t\n\r\f\v]*[^ \t\n\r\f\v]+|[ \t\n\r\f\v]+\Z")
