@@ -49,7 +49,7 @@ PARTY_KIND = "Parti"
 
 # Raw register file names: a date then this suffix, nothing before or after.
 RAW_SUFFIX = "contributions-pro-fr.csv"
-RAW_NAME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}contributions-pro-fr\.csv$"
+RAW_NAME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}contributions-pro-fr\.csv\z"
 
 # Result files of one snapshot date, in the order they are listed in reports.
 RESULT_KINDS = ("cumulatif", "cumulatif_circ", "transfuges_od", "transfuges_summary")

@@ -14,12 +14,12 @@ from ledgerlens.config import MONEY, RAW_NAME_PATTERN
 
 def parse_year(raw: Column) -> Column:
     """A fiscal year made of ASCII digits only, as an int; anything else is null."""
-    return F.when(raw.rlike(r"^[0-9]+$"), raw.try_cast("int"))
+    return F.when(raw.rlike(r"^[0-9]+\z"), raw.try_cast("int"))
 
 
 def is_four_digit_year(raw: Column) -> Column:
     """True when the raw year is exactly four ASCII digits (false for null)."""
-    return F.coalesce(raw.rlike(r"^[0-9]{4}$"), F.lit(False))
+    return F.coalesce(raw.rlike(r"^[0-9]{4}\z"), F.lit(False))
 
 
 def parse_amount(raw: Column) -> Column:
@@ -30,7 +30,7 @@ def parse_amount(raw: Column) -> Column:
     and '1 234,56', 'n/d' or null are null.
     """
     dotted = F.regexp_replace(raw, r"^([^,]*),", "$1.")
-    return F.when(dotted.rlike(r"^-?[0-9]+(\.[0-9]{1,2})?$"), dotted.try_cast(MONEY))
+    return F.when(dotted.rlike(r"^-?[0-9]+(\.[0-9]{1,2})?\z"), dotted.try_cast(MONEY))
 
 
 def raw_file_date(file_name: Column) -> Column:

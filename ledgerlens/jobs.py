@@ -224,14 +224,14 @@ def contribution_quantiles(spark, root):
 def party_history(spark, root):
     """Write the party history as one table and return it in its written order."""
     out = new_run_folder(spark, "party_history")
-    write_table(history.party_history(cohorts.party_totals(clean_rows(spark, root))), f"{out}/party_history")
+    write_table(history.sort_history(history.party_history(cohorts.party_totals(clean_rows(spark, root)))), f"{out}/party_history")
     return history.sort_history(spark.read.parquet(f"{out}/party_history"))
 
 
 def riding_history(spark, root):
     """Write the riding history as one table and return it in its written order."""
     out = new_run_folder(spark, "riding_history")
-    write_table(history.riding_history(cohorts.riding_totals(clean_rows(spark, root))), f"{out}/riding_history")
+    write_table(history.sort_history(history.riding_history(cohorts.riding_totals(clean_rows(spark, root)))), f"{out}/riding_history")
     return history.sort_history(spark.read.parquet(f"{out}/riding_history"))
 
 
@@ -276,6 +276,9 @@ def history_upsert(spark, root):
         .groupBy(F.col("snapshot_date").alias("date_cumulatif"))
         .agg(F.max(F.to_date("landed_at")).alias("__landed_day"))
     )
+    # Stored, so that the batches below don't each read the register again.
+    write_table(landed, f"{out}/landed")
+    landed = spark.read.parquet(f"{out}/landed")
     batches = [r["__landed_day"] for r in landed.select("__landed_day").distinct().orderBy("__landed_day").collect()]
     stored = None
     path = f"{out}/history"

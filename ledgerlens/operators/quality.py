@@ -26,7 +26,7 @@ from ledgerlens.sources.catalog import result_files, snapshot_catalog
 from ledgerlens.sources.postal import postal_lookup
 from ledgerlens.sources.register import validate_snapshots
 
-POSTAL_PATTERN = r"^[A-Z][0-9][A-Z][0-9][A-Z][0-9]$"
+POSTAL_PATTERN = r"^[A-Z][0-9][A-Z][0-9][A-Z][0-9]\z"
 
 
 def unmatched_postal_codes(clean: DataFrame, ridings: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def quarantine_rows(register: DataFrame) -> DataFrame:
     """
     verdicts = F.broadcast(validate_snapshots(register).select("source_file", "landed_at", "raison"))
     rows = register.join(verdicts, ["source_file", "landed_at"])
-    year_ok = F.coalesce(F.col(YEAR).rlike(r"^[0-9]+$"), F.lit(False))
+    year_ok = F.coalesce(F.col(YEAR).rlike(r"^[0-9]+\z"), F.lit(False))
     amount_ok = parse_amount(F.col(AMOUNT)).isNotNull()
     code_ok = F.col(POSTAL).isNull() | F.col(POSTAL).rlike(POSTAL_PATTERN)
     row_reason = (

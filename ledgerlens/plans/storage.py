@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from ledgerlens.config import SNAPSHOT
 
 MANIFEST = "_manifest"
+HISTORIES_MARK = "_histories_current"
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -99,6 +100,30 @@ def record_written(spark: SparkSession, out_dir: str, counts: DataFrame) -> None
     )
 
 
+def clear_manifest(spark: SparkSession, out_dir: str) -> None:
+    """Forget what was written, before everything is written anew."""
+    spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("overwrite").option(
+        "partitionOverwriteMode", "static"
+    ).partitionBy(SNAPSHOT, "kind").parquet(f"{out_dir}/{MANIFEST}")
+
+
+def mark_histories(spark: SparkSession, out_dir: str, current: bool) -> None:
+    """Record whether the histories hold all results: false from the first write of a run until they do."""
+    write_table(spark.range(1).select(F.lit(current).alias("current")), f"{out_dir}/{HISTORIES_MARK}")
+
+
+def histories_are_current(spark: SparkSession, out_dir: str) -> bool:
+    """Whether the last run that wrote results also finished the histories; true before any run.
+
+    A mark that was lost while it was written counts as not current.
+    """
+    mark = read_table(spark, f"{out_dir}/{HISTORIES_MARK}", "current boolean")
+    if mark is None:
+        return read_table(spark, f"{out_dir}/{MANIFEST}", MANIFEST_SCHEMA) is None
+    row = mark.first()
+    return bool(row and row["current"])
+
+
 def read_manifest(spark: SparkSession, out_dir: str) -> DataFrame:
     """The manifest of `out_dir`; empty when nothing was written yet."""
     found = read_table(spark, f"{out_dir}/{MANIFEST}", MANIFEST_SCHEMA)

@@ -19,7 +19,7 @@ from ledgerlens.functions.joins import per_snapshot
 from ledgerlens.functions.parsing import is_four_digit_year, raw_file_date
 from ledgerlens.operators.clean import clean_contributions
 from ledgerlens.plans.refresh import rewrite_histories, write_results
-from ledgerlens.plans.storage import read_manifest, write_partitions
+from ledgerlens.plans.storage import histories_are_current, mark_histories, read_manifest, write_partitions
 from ledgerlens.sources.register import RAW_SCHEMA
 
 DONE = "cumulatif"
@@ -41,8 +41,11 @@ def process_batch(spark: SparkSession, batch: DataFrame, ridings: DataFrame, out
     """Write the results of the dates first seen, accepted, in this batch; then the histories."""
     done = read_manifest(spark, out_dir).filter(F.col("kind") == DONE).select(SNAPSHOT).distinct()
     chosen = first_accepted_versions(batch).join(done, SNAPSHOT, "left_anti")
-    if chosen.limit(1).count() == 0:
+    if chosen.isEmpty():
+        if not histories_are_current(spark, out_dir):
+            rewrite_histories(spark, out_dir)
         return
+    mark_histories(spark, out_dir, False)
     rows = batch.join(F.broadcast(chosen), ["source_file", "landed_at"]).select(SNAPSHOT, *RAW_COLUMNS)
     write_partitions(clean_contributions(rows, ridings), f"{out_dir}/clean", SNAPSHOT)
     dates = chosen.select(SNAPSHOT)
