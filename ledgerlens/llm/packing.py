@@ -11,17 +11,18 @@ and pieces take their places in it by their rank among those of equal length.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 
 from ledgerlens.llm.mixture import before
 from ledgerlens.llm.tables import row_id, shown_id, stored, table
@@ -29,45 +30,27 @@ from ledgerlens.llm.tables import row_id, shown_id, stored, table
 LENGTH = 1024
 END_ID = 2
 VOCABULARY = "byte_bpe_50k.json"
-KEPT_WORDS = 1_200_000
 
 _ID_BYTES = 4
-_STRETCH = re.compile(r"[ \t\n\r\f\v]*[^ \t\n\r\f\v]+|[ \t\n\r\f\v]+\Z")
-# Blanks beyond ASCII join with their neighbours, so such texts are not cut at blanks.
-_RARE_BLANK = re.compile("[\x1c-\x1f\x85\xa0  -     　]")
-
-
-class TokenBytes:
-    """Encodes texts as little-endian 32-bit ids, remembering the ids of frequent stretches.
-
-    A byte-level vocabulary never joins a character with a blank after it, so
-    a text's ids are those of its words, each with the blanks before it.
-    """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        for text in texts:
-            if _RARE_BLANK.search(text):
-                yield self._ids([text])[0]
-                continue
-            parts = _STRETCH.findall(text)
-            new = list(set(parts).difference(self.known))
-            if new:
-                if len(self.known) + len(new) > KEPT_WORDS:
-                    self.known.clear()
-                    new = list(set(parts))
-                self.known.update(zip(new, self._ids(new), strict=True))
-            yield b"".join(map(self.known.__getitem__, parts))
+# How byte-level vocabularies part a text: contractions, letters, digits, other signs, and blanks.
+_PIECE = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+
+
+@lru_cache(maxsize=2)
+def byte_level_encoder(path: str) -> Encoding:
+    """The encoder of a byte-level vocabulary file, for which special tokens in a text are plain text."""
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    # Vocabulary files write printable Latin-1 bytes as they are, and the others in order from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = sorted(set(range(256)).difference(printable))
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+    ids = [model["vocab"][m] for m in merged]
+    if ids != sorted(ids):
+        raise ValueError(f"the ids in {path} don't follow the order of its merges")
+    ranks = {bytes(byte[c] for c in token): model["vocab"][token] for token in [*byte, *merged]}
+    return Encoding(os.path.basename(path), pat_str=_PIECE, mergeable_ranks=ranks, special_tokens={})
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
@@ -77,16 +60,14 @@ def cut_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFra
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # One thread for each task, as Spark schedules the others.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = TokenBytes(tokenizer)
+        encoder = byte_level_encoder(tokenizer)
         names = ["doc_id", "piece", "start", "length", "ids_crc32"]
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 rows = []
-                texts = [x or "" for x in part.column(1).to_pylist()]
-                for doc, ids in zip(part.column(0).to_pylist(), encoder.encode(texts), strict=True):
+                for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
+                    ids = encoder.encode_to_numpy(text or "", disallowed_special=()).astype("<u4").tobytes()
                     ids += END_ID.to_bytes(_ID_BYTES, "little")
                     n = len(ids) // _ID_BYTES
                     edges = [0, *range(n % length or length, n + 1, length)]

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from ledgerlens.llm.packing import VOCABULARY, TokenBytes, pack_documents, patterns
+from ledgerlens.llm.packing import VOCABULARY, byte_level_encoder, pack_documents, patterns
 
 
 @pytest.fixture(scope="module")
@@ -19,14 +19,16 @@ def vocabulary():
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-def test_words_with_their_blanks_encode_like_whole_texts(vocabulary):
+def test_ids_are_those_of_the_vocabulary(vocabulary):
     rng = random.Random(3)
-    parts = ["a", "é", "don't", " ", "  ", "\n", "\r\n", "\t", " ", " ", "\x85", "\x1c", "12", "!?", "<|endoftext|>", "。", "\v"]
+    parts = ["a", "é", "don't", " ", "  ", "\n", "\r\n", "\t", " ", " ", "\x85", "\x1c", "12", "!?", "<|endoftext|>", "。", "\v", "'LL", "'s", "😀", "\u0301"]
     texts = ["", " ", "\n", "a \n"] + ["".join(rng.choices(parts, k=12)) for _ in range(2000)]
     whole = Tokenizer.from_file(vocabulary)
     whole.encode_special_tokens = True
-    for text, ids in zip(texts, TokenBytes(vocabulary).encode(texts), strict=True):
-        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
+    encoder = byte_level_encoder(vocabulary)
+    for text in [*texts, "ab" * 5000, " " * 5000]:
+        ids = encoder.encode_to_numpy(text, disallowed_special=()).tolist()
+        assert ids == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_every_piece_has_its_place(docs, rows, no_docs, vocabulary):
