@@ -15,7 +15,8 @@ rules:
 Both rules only ever link keys that share a normalised name, so a cluster is a
 run of consecutive code groups of one name ordered by first year; the run is
 found with a window over the code groups of the name (gaps and islands), which
-gives the transitive closure without pairing keys or iterating.
+gives the transitive closure without pairing keys or iterating.  Keys without a
+name, or with the register's placeholder for one, are never linked.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ from ledgerlens.operators.cohorts import PARTY_TOTALS_COLUMNS, Y, _totals, with_
 ACCENTED = "àâäáãåçéèêëíìîïñóòôöõúùûüýÿÀÂÄÁÃÅÇÉÈÊËÍÌÎÏÑÓÒÔÖÕÚÙÛÜÝ"
 PLAIN = "aaaaaaceeeeiiiinooooouuuuyyAAAAAACEEEEIIIINOOOOOUUUUY"
 
+# Normalised names that stand for no one in particular.
+NAMELESS = ("", "anonyme")
+
 
 def normal_name(name: Column) -> Column:
     """Name without accents or combining marks, lower case, single spaces, trimmed."""
@@ -47,7 +51,7 @@ def normal_postal(code: Column) -> Column:
 def donor_identity_clusters(clean: DataFrame) -> DataFrame:
     """One row per donor key with its cluster and why it was linked.
 
-    Columns: cluster_id (the smallest key of the cluster, as text), nom_prenom,
+    Columns: cluster_id (the smallest key of the cluster, as JSON), nom_prenom,
     code_postal, nom_normalise, code_normalise, premiere_annee, derniere_annee,
     cles (keys in the cluster), lien ('seul', 'variante' or 'demenagement').
     """
@@ -78,8 +82,10 @@ def donor_identity_clusters(clean: DataFrame) -> DataFrame:
         run_of,
         F.col("nom_normalise").eqNullSafe(F.col("__r_nom")) & F.col("code_normalise").eqNullSafe(F.col("__r_code")),
     ).drop("__r_nom", "__r_code")
-    key_text = F.concat_ws("|", F.coalesce(F.col(NAME), F.lit("")), F.coalesce(F.col(POSTAL), F.lit("")))
-    cluster = Window.partitionBy("nom_normalise", "__run")
+    # JSON leaves out what is null, so a missing value and an empty one make different ids.
+    key_text = F.to_json(F.struct(NAME, POSTAL))
+    nameless = F.coalesce(F.col("nom_normalise"), F.lit("")).isin(*NAMELESS)
+    cluster = Window.partitionBy("nom_normalise", "__run", F.when(nameless, key_text))
     out = members.withColumns(
         {
             "cluster_id": F.min(key_text).over(cluster),

@@ -31,11 +31,17 @@ def tenure_bucket(years_given):
 
 
 def donor_years(clean: DataFrame) -> DataFrame:
-    """Per snapshot, donor and year: rows, main party, its amount and years given so far, with Y."""
-    per_year = with_latest_year(clean).groupBy(SNAPSHOT, Y, NAME, POSTAL, YEAR).agg(
-        F.count(F.lit(1)).alias("__rows"),
-        F.max_by(PARTY, F.coalesce(F.col(AMOUNT), F.lit(0))).alias(PARTY),
-        F.sum(AMOUNT).alias("__amount"),
+    """Per snapshot, donor and year: rows, main party, amount given and years given so far, with Y.
+
+    The main party got the largest sum; of equal ones it is the last by name.
+    """
+    per_party = with_latest_year(clean).groupBy(SNAPSHOT, Y, NAME, POSTAL, YEAR, PARTY).agg(
+        F.count(F.lit(1)).alias("__party_rows"), F.sum(AMOUNT).alias("__party_amount")
+    )
+    per_year = per_party.groupBy(SNAPSHOT, Y, NAME, POSTAL, YEAR).agg(
+        F.sum("__party_rows").alias("__rows"),
+        F.max_by(PARTY, F.struct(F.coalesce("__party_amount", F.lit(0)), PARTY)).alias(PARTY),
+        F.sum("__party_amount").alias("__amount"),
     )
     donor = Window.partitionBy(SNAPSHOT, NAME, POSTAL).orderBy(YEAR)
     return per_year.withColumns(

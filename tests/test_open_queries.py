@@ -121,6 +121,22 @@ def test_identity_clusters_equal_the_rule_worked_by_hand(spark):
     assert all(sizes[cid] == len(keys) for cid, keys in clusters.items())
 
 
+def test_keys_without_a_name_are_never_linked(spark):
+    codes = ["H1A1A1", "H1A 1A1", "G1B2C3", "", None]
+    rows = [(DAY, name, code, 2018 + i, PQ, 5) for name in (None, "", "Anonyme") for i, code in enumerate(codes)]
+    got = donor_identity_clusters(clean_frame(spark, rows)).collect()
+    assert len({r["cluster_id"] for r in got}) == len(got) == len(rows)
+    assert {(r["cles"], r["lien"]) for r in got} == {(1, "seul")}
+
+
+def test_main_party_has_the_largest_sum(spark):
+    rows = [(DAY, "Roy, Marie", "G0A1B0", 2021, party, a) for party, a in ((PQ, 30), (QS, 20), (QS, 20), (CAQ, None))]
+    rows += [(DAY, "Roy, Marie", "G0A1B0", 2022, party, 10) for party in (QS, PQ)]
+    got = {r["annee_financiere"]: r for r in donor_years(clean_frame(spark, rows)).collect()}
+    assert (got[2021]["entite_politique"], got[2021]["__rows"], got[2021]["__amount"]) == (QS, 4, 70)
+    assert got[2022]["entite_politique"] == QS
+
+
 def test_identity_clusters_span_partitions(spark):
     rows = clean_frame(spark, IDENTITY_ROWS).repartition(7)
     one = {tuple(r) for r in donor_identity_clusters(clean_frame(spark, IDENTITY_ROWS)).collect()}
