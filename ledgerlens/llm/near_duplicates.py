@@ -8,10 +8,10 @@ of their weighted Jaccard similarity, and the work depends on the size of the
 document plus that of the signature, not on their product.
 
 Signatures are cut into bands.  Documents that agree in a whole band form a
-bucket, and all of a bucket are compared with one of its documents, so the work
-grows with the documents and not with their pairs.  Where some differ from it,
-the bucket is divided by twice as many bands, until the whole signature is
-used.  Each comparison is exact.
+bucket.  A bucket is sorted by the bands that follow, so that the documents most
+alike stand together, and each is compared with the next.  The work thus grows
+with the documents and not with their pairs, and one global sort spreads even
+the largest bucket over many tasks.  Each comparison is exact.
 """
 
 from __future__ import annotations
@@ -20,16 +20,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import components
-from ledgerlens.llm.tables import join_groups, row_id, shown_id, stored, table
+from ledgerlens.llm.tables import join_groups, partitions, row_id, shown_id, stored, table
 from ledgerlens.llm.words import Words, chunks, mix, run_hashes, split_words
 
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 4
+# So many of the following bands sort a bucket, by two bytes each.
+AFTER = 8
+PLACE_BYTES = 8 + 2 * AFTER
 EMPTY = np.uint64(2**64 - 1)
 # Chance that a unit cell has at most 0, 1, 2... darts: the Poisson distribution with mean 1.
 DARTS = np.cumsum([np.exp(-1.0) / f for f in np.cumprod([1, 1, 2, 3, 4, 5, 6, 7, 8, 9])])
@@ -131,39 +135,80 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(near, pa.bool_())], ["a", "b", "near"])
 
 
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(place, doc_id), one row per band: the band's hash, then a part of the hashes of the bands after it."""
+    for batch in batches:
+        bands = batch.column(1).flatten().to_numpy().view(np.uint64).reshape(batch.num_rows, BANDS)
+        place = np.empty((batch.num_rows, BANDS, 4 + AFTER), np.uint16)
+        place[:, :, :4] = bands.view(np.uint16).reshape(batch.num_rows, BANDS, 4)
+        for i in range(AFTER):
+            place[:, :, 4 + i] = np.roll(bands, -1 - i, axis=1) >> np.uint64(48)
+        rows = batch.num_rows * BANDS
+        ends = pa.array(np.arange(rows + 1, dtype=np.int32) * PLACE_BYTES)
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.Array.from_buffers(pa.binary(), rows, [None, ends.buffers()[1], pa.py_buffer(place.tobytes())]),
+                pa.array(np.repeat(batch.column(0).to_numpy(), BANDS)),
+            ],
+            ["place", "doc_id"],
+        )
+
+
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(a, b) next to each other in a bucket; and the partition's first and last row, with their band and part."""
+
+    def made(a: np.ndarray, b: np.ndarray | None, band: np.ndarray | None, last: bool) -> pa.RecordBatch:
+        none = pa.nulls(len(a), pa.int64())
+        part = None if band is None else TaskContext.get().partitionId()
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(a),
+                none if b is None else pa.array(b),
+                none if band is None else pa.array(band),
+                pa.array([part] * len(a), pa.int32()),
+                pa.array([last] * len(a), pa.bool_()),
+            ],
+            ["a", "b", "band", "part", "last"],
+        )
+
+    doc, band = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        place = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int64).reshape(batch.num_rows, -1)
+        if not len(doc):
+            yield made(batch.column(1).to_numpy()[:1], None, place[:1, 0], False)
+        doc = np.concatenate([doc[-1:], batch.column(1).to_numpy()])
+        band = np.concatenate([band[-1:], place[:, 0]])
+        same = band[1:] == band[:-1]
+        yield made(doc[1:][same], doc[:-1][same], None, False)
+    yield made(doc[-1:], None, band[-1:], True)
+
+
+def _candidates(signed: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b), a > b, of documents that stand next to each other in a bucket."""
+    places = stored(signed.mapInArrow(_places, "place binary, doc_id long"), "places")
+    in_order = places.repartitionByRange(partitions(signed.sparkSession), "place", "doc_id")
+    in_order = in_order.sortWithinPartitions("place", "doc_id")
+    found = stored(in_order.mapInArrow(_neighbours, "a long, b long, band long, part int, last boolean"), "neighbours")
+    # Buckets go on from one partition to the next: two rows of each partition are enough to see where.
+    along = Window.orderBy("part", "last")
+    borders = found.filter("part is not null").select(
+        "a", F.lag("a").over(along).alias("b"), (F.col("band") == F.lag("band").over(along)).alias("same")
+    )
+    pairs = found.filter("part is null").select("a", "b").unionByName(borders.filter("same").select("a", "b"))
+    return pairs.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
 def _links(docs: DataFrame, signed: DataFrame) -> DataFrame:
     """Pairs (a, b) of similar documents that connect the similar ones; `signed` has (doc_id, bands)."""
-    links, runs, width = None, None, 1
-    while True:
-        # The bands from each one on, going round.
-        ring = F.concat("bands", "bands")
-        band = F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda i: F.xxhash64(i, F.slice(ring, i, F.lit(width))))
-        members = stored(signed.select("doc_id", F.explode(band).alias("band")), "members")
-        # Another document leads each bucket, so that one unlike the others can't part them everywhere.
-        lead = F.struct(F.xxhash64("doc_id", "band").alias("order"), "doc_id")
-        groups = members.groupBy("band").agg(
-            F.min(lead)["doc_id"].alias("leader"), F.count(F.lit(1)).alias("group_size")
-        )
-        groups = stored(groups.filter("group_size > 1"), "buckets")
-        led = stored(join_groups(members, groups, ["band"], members.count()).select("band", "doc_id", "leader"), "led")
-        if runs is None:
-            texts = docs.join(led.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text")
-            runs = stored(texts.mapInArrow(_sets, "doc_id long, runs binary").dropDuplicates(["doc_id"]), "runs")
-        pairs = led.filter("doc_id != leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
-        pairs = stored(pairs, "pairs").join(runs.toDF("a", "runs_a"), "a").join(runs.toDF("b", "runs_b"), "b")
-        judged = pairs.select("a", "b", "runs_a", "runs_b").mapInArrow(_compared, "a long, b long, near boolean")
-        judged = stored(judged, "compared")
-        near = judged.filter("near").select("a", "b")
-        links = near if links is None else links.unionByName(near)
-        if width == BANDS:
-            return links
-        width = min(2 * width, BANDS)
-        # All members of a bucket go on with those that differ from its leader.
-        apart = judged.filter("not near").select(F.col("b").alias("leader")).distinct()
-        mixed = led.join(apart, "leader", "left_semi").select("doc_id").distinct()
-        signed = stored(signed.join(mixed, "doc_id", "left_semi"), "divided")
-        if signed.isEmpty():
-            return links
+    pairs = stored(_candidates(signed), "pairs")
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = docs.join(paired, "doc_id", "left_semi").select("doc_id", "text")
+    runs = stored(texts.mapInArrow(_sets, "doc_id long, runs binary").dropDuplicates(["doc_id"]), "runs")
+    both = pairs.join(runs.toDF("a", "runs_a"), "a").join(runs.toDF("b", "runs_b"), "b")
+    judged = both.select("a", "b", "runs_a", "runs_b").mapInArrow(_compared, "a long, b long, near boolean")
+    return judged.filter("near").select("a", "b")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
