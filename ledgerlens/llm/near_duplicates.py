@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import components
-from ledgerlens.llm.tables import join_groups, partitions, row_id, shown_id, stored, table
+from ledgerlens.llm.tables import join_groups, only_ids, partitions, row_id, shown_id, stored, table
 from ledgerlens.llm.words import Words, chunks, mix, run_hashes, split_words
 
 SHINGLE = 5
@@ -204,7 +204,7 @@ def _links(docs: DataFrame, signed: DataFrame) -> DataFrame:
     """Pairs (a, b) of similar documents that connect the similar ones; `signed` has (doc_id, bands)."""
     pairs = stored(_candidates(signed), "pairs")
     paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.join(paired, "doc_id", "left_semi").select("doc_id", "text")
+    texts = only_ids(docs.select("doc_id", "text"), stored(paired, "paired"))
     runs = stored(texts.mapInArrow(_sets, "doc_id long, runs binary").dropDuplicates(["doc_id"]), "runs")
     both = pairs.join(runs.toDF("a", "runs_a"), "a").join(runs.toDF("b", "runs_b"), "b")
     judged = both.select("a", "b", "runs_a", "runs_b").mapInArrow(_compared, "a long, b long, near boolean")

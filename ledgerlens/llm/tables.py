@@ -37,6 +37,24 @@ def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+FILTER_WORDS = 2**18
+
+
+def only_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose doc_id is in `ids`, most others being dropped before the shuffle.
+
+    A bitmap of the hashed ids, of FILTER_WORDS longs at most, is broadcast.  It
+    lets every wanted row pass and, while the ids are fewer than its bits, few
+    others; the join after it is exact at any size.
+    """
+    place = F.xxhash64("doc_id")
+    word, bit = F.pmod(place, F.lit(FILTER_WORDS)), F.expr("shiftleft(1L, cast(shiftrightunsigned(place, 58) as int))")
+    bits = ids.withColumn("place", place).groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    marked = rows.select("*", place.alias("place")).select("*", word.alias("at"), bit.alias("bit"))
+    found = marked.join(F.broadcast(bits), F.expr("at = word and (bits & bit) != 0"), "left_semi")
+    return found.select(*rows.columns).join(ids, "doc_id", "left_semi")
+
+
 HEAVY_SHARE = 1000
 
 
