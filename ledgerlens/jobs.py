@@ -357,6 +357,10 @@ def switch_flows(spark, root):
     return switching.switch_flows(switching.switchers(clean_rows(spark, root)))
 
 
+def switch_flow_trend(spark, root):
+    return switching.switch_flow_trend(clean_rows(spark, root))
+
+
 def switch_summary(spark, root):
     return switching.switch_summary(switching.switch_flows(switching.switchers(clean_rows(spark, root))))
 

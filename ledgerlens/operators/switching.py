@@ -78,6 +78,26 @@ def switch_flows(moves: DataFrame) -> DataFrame:
     )
 
 
+def switch_flow_trend(clean: DataFrame) -> DataFrame:
+    """Flows of every ordered pair of parties in every snapshot, with the change since the snapshot before.
+
+    A pair without switchers counts 0, so a chart line has no gaps.
+    """
+    flows = switch_flows(switchers(clean)).withColumnRenamed("date", SNAPSHOT)
+    names = [name for name, _ in DEFAULT_SCOPE.parties]
+    pairs = [(a, b) for a in names for b in names if a != b]
+    pair = F.array(*[F.struct(F.lit(a).alias(ORIGIN), F.lit(b).alias(PARTY)) for a, b in pairs])
+    days = with_latest_year(clean).filter(F.col(Y).isNotNull()).select(SNAPSHOT, F.col(Y).alias(YEAR)).distinct()
+    grid = days.select("*", F.explode(pair).alias("pair")).select(SNAPSHOT, YEAR, "pair.*")
+    n = F.coalesce("n", F.lit(0).cast("long"))
+    before = F.lag("n").over(Window.partitionBy(ORIGIN, PARTY).orderBy(SNAPSHOT))
+    return (
+        grid.join(flows, [SNAPSHOT, ORIGIN, PARTY], "left")
+        .withColumn("n", n)
+        .select(F.col(SNAPSHOT).alias("date"), YEAR, ORIGIN, PARTY, "n", (F.col("n") - before).alias("diff_precedent"))
+    )
+
+
 def switch_summary(flows: DataFrame) -> DataFrame:
     """Switchers arriving and leaving per snapshot and party; a missing side is 0.
 
