@@ -186,6 +186,12 @@ def riding_totals(spark, root):
     return cohorts.riding_totals(clean_rows(spark, root))
 
 
+def donor_retention_rate(spark, root):
+    archive = spark.read.parquet(f"{root}/register_archive.parquet")
+    clean = clean_with_latest_year(_register(spark, root).unionByName(archive), _ridings(spark, root))
+    return cohorts.donor_retention_rate(written(spark, cohorts.retention_by_year(clean), "retention"))
+
+
 def lapsed_donors(spark, root):
     return cohorts.lapsed_donors(clean_rows(spark, root))
 

@@ -369,3 +369,38 @@ SELECT snapshot_date, entite_politique,
   count(*) AS lignes, CAST(sum(montant_total) AS DECIMAL(18,2)) AS montant, CAST(sum(ancien_donateur) AS BIGINT) AS anciens
 FROM flagged GROUP BY ALL
 """
+
+
+def retention_by_year(clean: DataFrame) -> DataFrame:
+    """Donors of each snapshot, party and year, and how many of them gave to the party again the year after."""
+    rows = with_latest_year(clean)
+    sides = F.array(
+        F.struct(F.col(YEAR).alias("base"), F.lit(False).alias("again")),
+        F.struct((F.col(YEAR) - 1).alias("base"), F.lit(True).alias("again")),
+    )
+    donors = (
+        rows.select(SNAPSHOT, Y, PARTY, NAME, POSTAL, F.explode(sides).alias("side"))
+        .groupBy(SNAPSHOT, Y, PARTY, "side.base", NAME, POSTAL)
+        .agg(F.bool_or(~F.col("side.again")).alias("gave"), F.bool_or("side.again").alias("again"))
+    )
+    return donors.filter("gave").groupBy(SNAPSHOT, Y, PARTY, "base").agg(
+        F.count(F.lit(1)).alias("donateurs_base"), F.count_if("again").alias("donateurs_fideles")
+    )
+
+
+def donor_retention_rate(retention: DataFrame) -> DataFrame:
+    """Share of last year's donors who gave again this year, beside that share on the same day a year earlier.
+
+    `retention` is the result of `retention_by_year`.  The earlier share is null
+    where no snapshot has that very day, as for 29 February.
+    """
+    rate = F.col("donateurs_fideles") / F.col("donateurs_base")
+    day = F.add_months(SNAPSHOT, 12)
+    earlier = retention.filter(F.dayofmonth(day) == F.dayofmonth(SNAPSHOT)).select(
+        day.alias(SNAPSHOT), PARTY, (F.col("base") + 1).alias("base"), rate.alias("taux_an_passe")
+    )
+    current = retention.filter(F.col("base") == F.col(Y) - 1)
+    return current.join(earlier, [SNAPSHOT, PARTY, "base"], "left").select(
+        SNAPSHOT, PARTY, F.col(Y).alias(YEAR), "donateurs_base", "donateurs_fideles",
+        rate.alias("taux_retention"), "taux_an_passe",
+    )
