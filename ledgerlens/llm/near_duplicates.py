@@ -9,9 +9,12 @@ document plus that of the signature, not on their product.
 
 Signatures are cut into bands.  Documents that agree in a whole band form a
 bucket.  A bucket is sorted by the bands that follow, so that the documents most
-alike stand together, and each is compared with the next.  The work thus grows
-with the documents and not with their pairs, and one global sort spreads even
-the largest bucket over many tasks.  Each comparison is exact.
+alike stand together, and each is compared with the next.  One global sort
+spreads even the largest bucket over many tasks, and most similar documents are
+joined by this alone.  Where a bucket still holds several classes, the documents
+outside its largest class are compared with all others of the bucket, in blocks
+of bounded size.  So any two similar documents that share a bucket end in one
+class.  Each comparison is exact.
 """
 
 from __future__ import annotations
@@ -34,6 +37,10 @@ BANDS, ROWS = 24, 4
 # So many of the following bands sort a bucket, by two bytes each.
 AFTER = 8
 PLACE_BYTES = 8 + 2 * AFTER
+# Most documents, or thousands of runs of words, on each side of a block of comparisons.
+BLOCK = 1000
+# Cells of the table of documents and runs that a block fills at a time.
+CELLS = 4_000_000
 EMPTY = np.uint64(2**64 - 1)
 # Chance that a unit cell has at most 0, 1, 2... darts: the Poisson distribution with mean 1.
 DARTS = np.cumsum([np.exp(-1.0) / f for f in np.cumprod([1, 1, 2, 3, 4, 5, 6, 7, 8, 9])])
@@ -114,14 +121,17 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, runs): the sorted short hashes of the document's runs of words."""
+    """(doc_id, runs, load): the sorted short hashes of the document's runs of words, and its share of a block."""
     for batch in batches:
         for part in chunks(batch):
             doc, element = shingles(split_words(part.column(1)))
             short = (element >> np.uint64(32)).astype(np.uint32)
             edges = np.searchsorted(doc, np.arange(part.num_rows + 1))
             runs = [np.unique(short[a:b]).tobytes() for a, b in zip(edges, edges[1:], strict=False)]
-            yield pa.RecordBatch.from_arrays([part.column(0).cast(pa.int64()), pa.array(runs, pa.binary())], ["doc_id", "runs"])
+            load = 1 + np.diff(edges) / 1000
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0).cast(pa.int64()), pa.array(runs, pa.binary()), pa.array(load)], ["doc_id", "runs", "load"]
+            )
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,16 +165,15 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(a, b) next to each other in a bucket; and the partition's first and last row, with their band and part."""
+    """(a, b, band) next to each other in a bucket; and the partition's first and last row, with their part."""
 
-    def made(a: np.ndarray, b: np.ndarray | None, band: np.ndarray | None, last: bool) -> pa.RecordBatch:
-        none = pa.nulls(len(a), pa.int64())
-        part = None if band is None else TaskContext.get().partitionId()
+    def made(a: np.ndarray, b: np.ndarray | None, band: np.ndarray, last: bool) -> pa.RecordBatch:
+        part = TaskContext.get().partitionId() if b is None else None
         return pa.RecordBatch.from_arrays(
             [
                 pa.array(a),
-                none if b is None else pa.array(b),
-                none if band is None else pa.array(band),
+                pa.nulls(len(a), pa.int64()) if b is None else pa.array(b),
+                pa.array(band),
                 pa.array([part] * len(a), pa.int32()),
                 pa.array([last] * len(a), pa.bool_()),
             ],
@@ -181,12 +190,12 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc = np.concatenate([doc[-1:], batch.column(1).to_numpy()])
         band = np.concatenate([band[-1:], place[:, 0]])
         same = band[1:] == band[:-1]
-        yield made(doc[1:][same], doc[:-1][same], None, False)
+        yield made(doc[1:][same], doc[:-1][same], band[1:][same], False)
     yield made(doc[-1:], None, band[-1:], True)
 
 
-def _candidates(signed: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b), a > b, of documents that stand next to each other in a bucket."""
+def _side_by_side(signed: DataFrame) -> DataFrame:
+    """(band, a, b) of documents that stand next to each other in the bucket of that band's hash."""
     places = stored(signed.mapInArrow(_places, "place binary, doc_id long"), "places")
     in_order = places.repartitionByRange(partitions(signed.sparkSession), "place", "doc_id")
     in_order = in_order.sortWithinPartitions("place", "doc_id")
@@ -194,21 +203,102 @@ def _candidates(signed: DataFrame) -> DataFrame:
     # Buckets go on from one partition to the next: two rows of each partition are enough to see where.
     along = Window.orderBy("part", "last")
     borders = found.filter("part is not null").select(
-        "a", F.lag("a").over(along).alias("b"), (F.col("band") == F.lag("band").over(along)).alias("same")
+        "band", "a", F.lag("a").over(along).alias("b"), (F.col("band") == F.lag("band").over(along)).alias("same")
+    )
+    pairs = found.filter("part is null").select("band", "a", "b")
+    return pairs.unionByName(borders.filter("same").select("band", "a", "b")).filter("a != b")
+
+
+def _similar_across(block: pa.Table) -> pa.Table:
+    """(a, b): links that connect the similar documents of a block, of which one at least is `asking`.
+
+    The sizes of all intersections come from one product of tables that tell
+    which document has which run; runs that only one document has are left out.
+    """
+    ids, row = np.unique(block["doc_id"].to_numpy(), return_index=True)
+    asking = np.flatnonzero(np.isin(ids, block["doc_id"].to_numpy()[block["asking"].to_numpy()]))
+    group = block["class_id"].to_numpy()[row]
+    sets = [np.frombuffer(v.as_buffer(), np.uint32) for v in block["runs"].take(pa.array(row))]
+    size = np.array([len(x) for x in sets])
+    _, run, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    doc = np.repeat(np.arange(len(ids)), size)
+    shared = times > 1
+    column = np.cumsum(shared) - 1
+    doc, run = doc[shared[run]], column[run[shared[run]]]
+    order = np.argsort(run, kind="stable")
+    doc, run = doc[order], run[order]
+    both = np.zeros((len(asking), len(ids)), np.int64)
+    width = max(1, CELLS // len(ids))
+    for start in range(0, int(shared.sum()), width):
+        a, b = np.searchsorted(run, [start, start + width])
+        has = np.zeros((len(ids), min(width, int(shared.sum()) - start)), np.float32)
+        has[doc[a:b], run[a:b] - start] = 1
+        both += (has[asking] @ has.T).astype(np.int64)
+    near = both >= SIMILARITY * (size[asking][:, None] + size - both)
+    one, other = np.nonzero(near & (group[asking][:, None] != group))
+    one = asking[one]
+    # Every document takes the smallest label around it, until those linked have the same.
+    label, before = np.arange(len(ids)), None
+    while before is None or (label != before).any():
+        before = label.copy()
+        np.minimum.at(label, one, before[other])
+        np.minimum.at(label, other, before[one])
+        label = label[label]
+    linked = label != np.arange(len(ids))
+    return pa.table({"a": ids[linked], "b": ids[label[linked]]})
+
+
+def _links_across(beside: DataFrame, runs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Links (a, b) between similar documents of one bucket that are in different classes so far.
+
+    `beside` has (band, a, b), `runs` (doc_id, runs, load), and `classes` (a, b)
+    the smallest id b of the class of a.
+    """
+    named = runs.select("doc_id", "load").join(classes.toDF("doc_id", "class_id"), "doc_id", "left")
+    named = named.withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    members = beside.select("band", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    members = stored(members.join(named, "doc_id"), "members")
+    by_class = members.groupBy("band", "class_id").agg(F.count(F.lit(1)).alias("n"), F.sum("load").alias("load"))
+    buckets = by_class.groupBy("band").agg(
+        F.sum("n").alias("group_size"),
+        F.count(F.lit(1)).alias("classes"),
+        F.max(F.struct("load", "class_id")).alias("largest"),
+        F.sum("load").alias("all"),
+    )
+    # The two documents of a smaller bucket stood next to each other.
+    still_open = buckets.filter("classes > 1 and group_size > 2").select(
+        "band",
+        "group_size",
+        F.col("largest.class_id").alias("largest"),
+        F.ceil((F.col("all") - F.col("largest.load")) / BLOCK).cast("int").alias("rows"),
+        F.ceil(F.col("all") / BLOCK).cast("int").alias("columns"),
+    )
+    members = join_groups(members, stored(still_open, "open"), ["band"], members.count())
+    salt = F.xxhash64("doc_id", "band")
+    own_row, own_column = F.pmod(salt, "rows").cast("int"), F.pmod(salt, "columns").cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    asking = members.filter("class_id != largest").select(
+        "band", own_row.alias("row"), every("columns").alias("column"), "doc_id", "class_id", F.lit(True).alias("asking")
+    )
+    asked = members.select(
+        "band", every("rows").alias("row"), own_column.alias("column"), "doc_id", "class_id", F.lit(False).alias("asking")
     )
-    pairs = found.filter("part is null").select("a", "b").unionByName(borders.filter("same").select("a", "b"))
-    return pairs.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    blocks = asking.unionByName(asked).join(runs.select("doc_id", "runs"), "doc_id")
+    return blocks.groupBy("band", "row", "column").applyInArrow(_similar_across, "a long, b long")
 
 
 def _links(docs: DataFrame, signed: DataFrame) -> DataFrame:
-    """Pairs (a, b) of similar documents that connect the similar ones; `signed` has (doc_id, bands)."""
-    pairs = stored(_candidates(signed), "pairs")
+    """Links (a, b) that connect all similar documents that share a bucket; `signed` has (doc_id, bands)."""
+    beside = stored(_side_by_side(signed), "beside")
+    pairs = stored(beside.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pairs")
     paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = only_ids(docs.select("doc_id", "text"), stored(paired, "paired"))
-    runs = stored(texts.mapInArrow(_sets, "doc_id long, runs binary").dropDuplicates(["doc_id"]), "runs")
-    both = pairs.join(runs.toDF("a", "runs_a"), "a").join(runs.toDF("b", "runs_b"), "b")
+    runs = stored(texts.mapInArrow(_sets, "doc_id long, runs binary, load double").dropDuplicates(["doc_id"]), "runs")
+    sets = runs.select("doc_id", "runs")
+    both = pairs.join(sets.toDF("a", "runs_a"), "a").join(sets.toDF("b", "runs_b"), "b")
     judged = both.select("a", "b", "runs_a", "runs_b").mapInArrow(_compared, "a long, b long, near boolean")
-    return judged.filter("near").select("a", "b")
+    classes = components(judged.filter("near").select("a", "b"))
+    return classes.unionByName(_links_across(beside, runs, classes))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -41,6 +41,24 @@ def test_classes_are_those_of_all_pairs(docs, rows):
     assert sorted(r.doc_id or -1 for r in kept.collect()) == sorted(k or -1 for k, v in wanted.items() if k == v)
 
 
+def test_copies_that_resemble_only_their_original_join_it(spark):
+    # Made up for this test: each copy has other edits, so that two copies have fewer than 0.8 of their runs in common.
+    rng = np.random.default_rng(5)
+    original = [f"w{i}" for i in range(400)]
+    texts = [" ".join(original)]
+    for copy in range(1, 2001):
+        words = list(original)
+        for at in rng.choice(80, 6, replace=False) * 5:
+            words[at] = f"edit{copy}"
+        texts.append(" ".join(words))
+    sets = [runs(t) for t in texts[:100]]
+    alike = lambda x, y: len(x & y) / len(x | y)
+    assert min(alike(sets[0], x) for x in sets[1:]) > 0.8
+    assert np.mean([alike(x, y) < 0.8 for i, x in enumerate(sets[1:]) for y in sets[1 : i + 1]]) > 0.9
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert found.filter("class_id = 0").count() >= 0.999 * len(texts)
+
+
 def test_no_documents(no_docs):
     assert near_duplicates(no_docs).count() == 0
 
