@@ -146,32 +146,40 @@ def _repeats(docs: DataFrame, entries: Callable[[pa.RecordBatch], Entries], all_
     return stored(found.groupBy("part").applyInArrow(_by_document, FOUND), "repeats")
 
 
-def _stand_ins(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts of all windows of `size` words, their document, and the least hash of the half-length windows in each."""
-    half = size // 2
+def _stand_ins(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Starts of all windows of `size` words, their document, and the least hash of the half-length windows in each.
+
+    Also the first and the last place in the window where a half-length window has that hash.
+    """
+    half = max(1, size // 2)
     left = words.left()
     at = np.flatnonzero(left >= half)
     short = np.full(len(left), np.uint64(2**64 - 1))
     short[at] = run_hashes(words.hashes(), at, at + half)
     # Least of size - half + 1 neighbours, by doubling.
     span, least = 1, short
+    first = last = np.arange(len(left))
     while span < size - half + 1:
         step = min(span, size - half + 1 - span)
-        least = np.minimum(least, np.concatenate([least[step:], np.full(min(step, len(least)), np.uint64(2**64 - 1))]))
+        # Values past the end are not part of any whole window.
+        here, there = least[:-step], least[step:]
+        first = np.where(there < here, first[step:], first[:-step])
+        last = np.where(there <= here, last[step:], last[:-step])
+        least = np.minimum(here, there)
         span += step
     start = np.flatnonzero(left >= size)
-    return start, np.searchsorted(words.first, start, "right") - 1, least[start]
+    return start, np.searchsorted(words.first, start, "right") - 1, least[start], first[start], last[start]
 
 
 def _half_windows(size: int) -> Callable[[pa.RecordBatch], Entries]:
     def entries(part: pa.RecordBatch) -> Entries:
-        start, doc, least = _stand_ins(split_words(part.column(1)), size)
-        # One window stands for a row of neighbours; a longer row holds it more than once.
+        start, doc, least, first, last = _stand_ins(split_words(part.column(1)), size)
+        # One window stands for a row of neighbours, and counts twice if it occurs at two places under them.
         new = np.ones(len(start), bool)
         new[1:] = (least[1:] != least[:-1]) | (doc[1:] != doc[:-1])
         at = np.flatnonzero(new)
-        long = np.diff(np.append(at, len(start))) > size - size // 2 + 1
-        at = np.concatenate([at, at[long]])
+        end = np.append(at[1:], len(start)) - 1
+        at = np.concatenate([at, at[first[at] != last[end]]])
         return least[at], part.column(0).to_numpy()[doc[at]], np.arange(len(at))
 
     return entries
@@ -180,7 +188,7 @@ def _half_windows(size: int) -> Callable[[pa.RecordBatch], Entries]:
 def _windows(size: int) -> Callable[[pa.RecordBatch], Entries]:
     def entries(part: pa.RecordBatch) -> Entries:
         words = split_words(part.column(1))
-        start, doc, least = _stand_ins(words, size)
+        start, doc, least, _, _ = _stand_ins(words, size)
         marks = part.column(2)
         whose = np.repeat(np.arange(part.num_rows), np.diff(marks.offsets.to_numpy()))
         known = marks.flatten().to_numpy().view(np.uint64)

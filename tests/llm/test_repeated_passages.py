@@ -28,5 +28,14 @@ def test_every_later_window_goes(docs, rows):
         assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in found} == expected(rows, size)
 
 
+def test_short_texts_that_repeat_themselves(spark):
+    texts = [
+        " ".join(f"p{period}n{length}w{i % period}" for i in range(length)) for period in range(1, 11) for length in range(21, 31)
+    ]
+    rows = list(enumerate(texts))
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in found} == expected(rows, 20)
+
+
 def test_no_documents(no_docs):
     assert remove_repeated_passages(no_docs).count() == 0
