@@ -38,9 +38,12 @@ _PIECE = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s
 
 @lru_cache(maxsize=2)
 def byte_level_encoder(path: str) -> Encoding:
-    """The encoder of a byte-level vocabulary file, for which special tokens in a text are plain text."""
+    """The encoder of a byte-level vocabulary file; the file's added tokens keep their own ids where a text holds them."""
     with open(path, encoding="utf-8") as file:
-        model = json.load(file)["model"]
+        whole = json.load(file)
+    model, added = whole["model"], whole.get("added_tokens") or []
+    if any(token.get(rule) for token in added for rule in ("single_word", "lstrip", "rstrip")):
+        raise ValueError(f"{path} has added tokens that depend on the text around them")
     # Vocabulary files write printable Latin-1 bytes as they are, and the others in order from 256 on.
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = sorted(set(range(256)).difference(printable))
@@ -50,7 +53,8 @@ def byte_level_encoder(path: str) -> Encoding:
     if ids != sorted(ids):
         raise ValueError(f"the ids in {path} don't follow the order of its merges")
     ranks = {bytes(byte[c] for c in token): model["vocab"][token] for token in [*byte, *merged]}
-    return Encoding(os.path.basename(path), pat_str=_PIECE, mergeable_ranks=ranks, special_tokens={})
+    special = {token["content"]: token["id"] for token in added}
+    return Encoding(os.path.basename(path), pat_str=_PIECE, mergeable_ranks=ranks, special_tokens=special)
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
@@ -67,7 +71,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFra
                 part = batch.slice(at, 256)
                 rows = []
                 for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                    ids = encoder.encode_to_numpy(text or "", disallowed_special=()).astype("<u4").tobytes()
+                    ids = encoder.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes()
                     ids += END_ID.to_bytes(_ID_BYTES, "little")
                     n = len(ids) // _ID_BYTES
                     edges = [0, *range(n % length or length, n + 1, length)]

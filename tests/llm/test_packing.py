@@ -24,10 +24,9 @@ def test_ids_are_those_of_the_vocabulary(vocabulary):
     parts = ["a", "é", "don't", " ", "  ", "\n", "\r\n", "\t", " ", " ", "\x85", "\x1c", "12", "!?", "<|endoftext|>", "。", "\v", "'LL", "'s", "😀", "\u0301"]
     texts = ["", " ", "\n", "a \n"] + ["".join(rng.choices(parts, k=12)) for _ in range(2000)]
     whole = Tokenizer.from_file(vocabulary)
-    whole.encode_special_tokens = True
     encoder = byte_level_encoder(vocabulary)
     for text in [*texts, "ab" * 5000, " " * 5000]:
-        ids = encoder.encode_to_numpy(text, disallowed_special=()).tolist()
+        ids = encoder.encode_to_numpy(text, allowed_special="all").tolist()
         assert ids == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
