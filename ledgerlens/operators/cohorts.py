@@ -148,6 +148,24 @@ def riding_totals(clean: DataFrame) -> DataFrame:
     return _totals(donor_party_summary(clean), [RIDING_CODE, RIDING_NAME])
 
 
+def party_totals_of_ridings(riding: DataFrame) -> DataFrame:
+    """The party totals as sums of stored riding totals, without another pass over the donors."""
+    amount, new = F.col("montant_cumulatif"), F.col("cumulatif_nouveaux")
+    counts = [F.sum(c).cast("long").alias(c) for c in ("donateurs", "anciens_donateurs", "nouveaux_donateurs")]
+    sums = [strict_sum(F.col(c)).alias(c) for c in ("montant_cumulatif", "cumulatif_anciens", "cumulatif_nouveaux")]
+    return (
+        riding.groupBy(PARTY, YEAR, "date_cumulatif")
+        .agg(*counts, *sums)
+        .withColumns(
+            {
+                "pct_nouveaux_donateurs": F.col("nouveaux_donateurs") / F.col("donateurs"),
+                "pct_cumulatif_nouveaux": F.when(amount != 0, new.cast("double") / amount.cast("double")),
+            }
+        )
+        .select(*PARTY_TOTALS_COLUMNS)
+    )
+
+
 def lapsed_donors(clean: DataFrame) -> DataFrame:
     """Per snapshot and party: donors of year Y-1 with no row yet in year Y."""
     dated = with_latest_year(clean)

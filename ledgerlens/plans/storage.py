@@ -2,10 +2,7 @@
 
 Result tables are Parquet, partitioned by their date column and written with
 dynamic partition overwrite: writing a date replaces that date's partition and
-leaves the others alone, so a retried or repeated write is idempotent.  A small
-manifest table records, per date and result kind, that the kind was written
-and how many rows it holds; it is how completeness is judged even for a kind
-with no rows that day.
+leaves the others alone, so a retried or repeated write is idempotent.
 
 Scratch and run folders live under the session's checkpoint directory
 (`spark.checkpoint.dir`), the shared folder a cluster names for this purpose.
@@ -16,23 +13,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.config import SNAPSHOT
-
-MANIFEST = "_manifest"
-HISTORIES_MARK = "_histories_current"
-
-MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("rows_written", T.LongType()),
-        T.StructField("written_at", T.TimestampType()),
-        T.StructField(SNAPSHOT, T.DateType()),
-        T.StructField("kind", T.StringType()),
-    ]
-)
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint directory; jobs that need scratch space require it."""
@@ -84,49 +66,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
         raise
 
 
-def record_written(spark: SparkSession, out_dir: str, counts: DataFrame) -> None:
-    """Record (snapshot_date, kind, rows_written) in the manifest, one partition per date and kind."""
-    rows = counts.select(
-        F.col("rows_written").cast("long"),
-        F.current_timestamp().alias("written_at"),
-        F.col(SNAPSHOT).cast("date"),
-        F.col("kind"),
-    )
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(SNAPSHOT, "kind")
-        .parquet(f"{out_dir}/{MANIFEST}")
-    )
-
-
-def clear_manifest(spark: SparkSession, out_dir: str) -> None:
-    """Forget what was written, before everything is written anew."""
-    spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("overwrite").option(
-        "partitionOverwriteMode", "static"
-    ).partitionBy(SNAPSHOT, "kind").parquet(f"{out_dir}/{MANIFEST}")
-
-
-def mark_histories(spark: SparkSession, out_dir: str, current: bool) -> None:
-    """Record whether the histories hold all results: false from the first write of a run until they do."""
-    write_table(spark.range(1).select(F.lit(current).alias("current")), f"{out_dir}/{HISTORIES_MARK}")
-
-
-def histories_are_current(spark: SparkSession, out_dir: str) -> bool:
-    """Whether the last run that wrote results also finished the histories; true before any run.
-
-    A mark that was lost while it was written counts as not current.
-    """
-    mark = read_table(spark, f"{out_dir}/{HISTORIES_MARK}", "current boolean")
-    if mark is None:
-        return read_table(spark, f"{out_dir}/{MANIFEST}", MANIFEST_SCHEMA) is None
-    row = mark.first()
-    return bool(row and row["current"])
-
-
-def read_manifest(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The manifest of `out_dir`; empty when nothing was written yet."""
-    found = read_table(spark, f"{out_dir}/{MANIFEST}", MANIFEST_SCHEMA)
-    if found is None:
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
-    return found
+def drop_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has made with `new_run_folder`, after its last use."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

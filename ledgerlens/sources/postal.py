@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlens.config import POSTAL, RIDING_CODE, RIDING_NAME
+from ledgerlens.sources.files import read_named_columns
 
 POSTAL_FILE_COLUMNS = ("co_postl", "co_circ", "nm_circ", "co_mun", "nm_mun")
 
@@ -30,27 +30,15 @@ def postal_lookup(ridings: DataFrame) -> DataFrame:
 def read_postal_file(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """Read the raw lookup file (';'-delimited, header) with its line order as `ordinal`.
 
-    CSV carries no row index, so the order is taken on the scan itself: file,
-    split offset, then the row's position inside its split.
+    Columns are found by the names in the header; the municipality may be
+    missing.  Empty text and 'NA' are null.
     """
-    if encoding.lower().replace("-", "") in ("windows1252", "cp1252"):
-        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in POSTAL_FILE_COLUMNS])
-    frame = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("sep", ";")
-        .option("encoding", encoding)
-        .csv(path)
-        .select(
-            "*",
-            F.col("_metadata.file_path").alias("__file"),
-            F.col("_metadata.file_block_start").alias("__block"),
-            F.monotonically_increasing_id().alias("__pos"),
-        )
-    )
-    ordinal = F.struct("__file", "__block", "__pos")
-    return frame.select(ordinal.alias("ordinal"), *POSTAL_FILE_COLUMNS)
+    files = [row["path"] for row in spark.read.format("binaryFile").load(path).select("path").collect()]
+    optional = ("co_mun", "nm_mun")
+    found = read_named_columns(spark, files, list(POSTAL_FILE_COLUMNS), optional, encoding=encoding)
+    if found.missing:
+        raise ValueError(f"columns missing from the postal lookup: {found.missing}")
+    return found.rows.select(F.struct("source_path", "line_order").alias("ordinal"), *POSTAL_FILE_COLUMNS)
 
 
 # DuckDB statement of the first-line-per-code lookup over the view postal_ridings.

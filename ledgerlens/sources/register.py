@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.config import RAW_COLUMNS, SNAPSHOT, YEAR
 from ledgerlens.functions.parsing import is_four_digit_year, raw_file_date
+from ledgerlens.sources.files import read_named_columns
 
 RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in RAW_COLUMNS])
 
@@ -86,32 +87,31 @@ def read_contributions(register: DataFrame, measures: dict | None = None) -> Dat
     return register.join(accepted, ["source_file", "landed_at"]).select(SNAPSHOT, *RAW_COLUMNS, *(measures or {}))
 
 
-def read_register_files(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+def _files(spark: SparkSession, path: str | list[str]) -> list[str]:
+    """The files under a folder or glob, or the given list."""
+    if isinstance(path, list):
+        return path
+    return [row["path"] for row in spark.read.format("binaryFile").load(path).select("path").collect()]
+
+
+def read_register_files(spark: SparkSession, path: str | list[str], encoding: str = "UTF-8") -> DataFrame:
     """Read landed register files (';'-delimited, header line) as register rows.
 
-    Every column is read as a string under a declared schema; nothing is
-    trimmed and only empty fields become null.  source_file is the file name
-    and landed_at the file's modification time.  For the Windows-1252 files of
-    the public register, pass encoding='windows-1252'; this turns on Spark's
-    legacy Java charsets for the session.
+    Columns are found by the names in each file's header.  Values are strings;
+    nothing is trimmed, and empty text and 'NA' are null.  source_file is the
+    file name and landed_at the file's modification time.  Files that lack a
+    column give no rows; see `incomplete_register_files`.  The public register
+    is encoded in windows-1252.
     """
-    if encoding.lower().replace("-", "") in ("windows1252", "cp1252"):
-        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-    frame = (
-        spark.read.schema(RAW_SCHEMA)
-        .option("header", True)
-        .option("sep", ";")
-        .option("encoding", encoding)
-        .option("mode", "PERMISSIVE")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
-    return frame.select(
-        F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        *RAW_COLUMNS,
-    )
+    found = read_named_columns(spark, _files(spark, path), list(RAW_COLUMNS), encoding=encoding)
+    return found.rows.select("source_file", "landed_at", *RAW_COLUMNS)
+
+
+def incomplete_register_files(spark: SparkSession, path: str | list[str], encoding: str = "UTF-8") -> DataFrame:
+    """(path, raison, colonnes) of the register files that lack columns: 'colonne_absente' and their names."""
+    found = read_named_columns(spark, _files(spark, path), list(RAW_COLUMNS), encoding=encoding)
+    lacking = [(file, "colonne_absente", columns) for file, columns in found.missing.items()]
+    return spark.createDataFrame(lacking, "path string, raison string, colonnes array<string>")
 
 
 # DuckDB statements of the version checks and the accepted rows, used as an

@@ -15,15 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import RAW_COLUMNS, SNAPSHOT, YEAR
-from ledgerlens.functions.joins import per_snapshot
 from ledgerlens.functions.parsing import is_four_digit_year, raw_file_date
-from ledgerlens.operators.clean import clean_contributions
-from ledgerlens.plans.refresh import rewrite_histories, write_results
-from ledgerlens.plans.storage import histories_are_current, mark_histories, read_manifest, write_partitions
+from ledgerlens.plans.refresh import publish_results
+from ledgerlens.plans.results import Results
 from ledgerlens.sources.register import RAW_SCHEMA
 
-DONE = "cumulatif"
-
 
 def first_accepted_versions(batch: DataFrame) -> DataFrame:
     """Per snapshot date of a batch: the earliest version with a four-digit year on some line."""
@@ -38,20 +34,19 @@ def first_accepted_versions(batch: DataFrame) -> DataFrame:
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, ridings: DataFrame, out_dir: str) -> None:
-    """Write the results of the dates first seen, accepted, in this batch; then the histories."""
-    done = read_manifest(spark, out_dir).filter(F.col("kind") == DONE).select(SNAPSHOT).distinct()
-    chosen = first_accepted_versions(batch).join(done, SNAPSHOT, "left_anti")
-    if chosen.isEmpty():
-        if not histories_are_current(spark, out_dir):
-            rewrite_histories(spark, out_dir)
+    """Publish the results of the dates first seen, accepted, in this batch, with the histories."""
+    results = Results(spark, out_dir)
+    stored = results.dates()
+    # One row for each snapshot date of the batch.
+    found = first_accepted_versions(batch).withColumn("at", F.unix_micros("landed_at")).collect()
+    chosen = [r for r in found if r[SNAPSHOT] not in stored]
+    if not chosen:
         return
-    mark_histories(spark, out_dir, False)
-    rows = batch.join(F.broadcast(chosen), ["source_file", "landed_at"]).select(SNAPSHOT, *RAW_COLUMNS)
-    write_partitions(clean_contributions(rows, ridings), f"{out_dir}/clean", SNAPSHOT)
-    dates = chosen.select(SNAPSHOT)
-    clean = spark.read.parquet(f"{out_dir}/clean").join(per_snapshot(dates), SNAPSHOT, "left_semi")
-    write_results(spark, clean, dates, out_dir)
-    rewrite_histories(spark, out_dir)
+    versions = spark.createDataFrame(
+        [(r[SNAPSHOT], r["source_file"], r["at"]) for r in chosen], f"{SNAPSHOT} date, source_file string, at bigint"
+    )
+    rows = batch.withColumn("at", F.unix_micros("landed_at")).join(F.broadcast(versions), ["source_file", "at"])
+    publish_results(results, rows.select(SNAPSHOT, *RAW_COLUMNS), ridings, {r[SNAPSHOT]: r["at"] for r in chosen})
 
 
 def streaming_refresh(
@@ -92,4 +87,4 @@ def streaming_refresh(
         .start()
     )
     query.awaitTermination()
-    return read_manifest(spark, out_dir).select(SNAPSHOT, "kind", "rows_written")
+    return Results(spark, out_dir).written()

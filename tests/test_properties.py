@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens import jobs
 from ledgerlens.operators import changes, cohorts, estimates, history, switching
 from ledgerlens.plans import refresh
+from ledgerlens.plans.results import Results
 from ledgerlens.sources.register import read_contributions
 
 
@@ -182,8 +183,8 @@ def test_incremental_refresh_equals_full_rebuild(spark, small, scratch):
     written = first.filter(F.col("kind") != "rejete")
     assert sorted(map(tuple, written.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
     for kind in refresh.RESULT_KINDS:
-        a = spark.read.parquet(f"{scratch}/full/{kind}")
-        b = spark.read.parquet(f"{scratch}/inc/{kind}")
+        a = Results(spark, f"{scratch}/full").read(kind)
+        b = Results(spark, f"{scratch}/inc").read(kind)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     second = refresh.nightly_refresh(spark, reg, ridings, listing, f"{scratch}/inc")
     assert second.filter(F.col("kind") != "rejete").count() == 0
