@@ -28,11 +28,13 @@ from ledgerlens.operators import (
 )
 from ledgerlens.operators.clean import (
     CLEAN_COLUMNS,
+    LATEST_YEAR,
     canonical_parties as _canonical_parties,
     clean_with_latest_year,
     clean_contributions as _clean_contributions,
     enrich_riding as _enrich_riding,
     filter_scope as _filter_scope,
+    latest_year_of_version,
     parse_measures as _parse_measures,
 )
 from ledgerlens.plans import refresh
@@ -74,6 +76,19 @@ def clean_rows(spark: SparkSession, root: str) -> DataFrame:
     return clean_with_latest_year(_register(spark, root), _ridings(spark, root))
 
 
+def dated_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The accepted file versions whose snapshots have party totals: one row for each date."""
+    measure = {LATEST_YEAR: latest_year_of_version()}
+    return register.accepted_versions(_register(spark, root), measure).filter(F.col(LATEST_YEAR).isNotNull())
+
+
+def latest_clean_rows(spark: SparkSession, root: str, snapshots: int) -> DataFrame:
+    """Clean rows of the latest snapshots that have totals; lines of other files are skipped in the scan."""
+    latest = dated_versions(spark, root).orderBy(F.desc("snapshot_date")).limit(snapshots).collect()
+    rows = _register(spark, root).filter(F.col("source_file").isin([r["source_file"] for r in latest]))
+    return clean_with_latest_year(rows, _ridings(spark, root))
+
+
 def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write `df` once into a fresh run folder and return the stored table.
 
@@ -205,7 +220,7 @@ def distinct_donors_per_party(spark, root):
 
 
 def amount_bands(spark, root):
-    return cohorts.amount_bands(cohorts.flag_returning(clean_rows(spark, root)))
+    return cohorts.amount_bands(clean_rows(spark, root))
 
 
 def riding_party_share(spark, root):
@@ -218,11 +233,11 @@ def riding_reconciliation(spark, root):
 
 
 def approx_distinct_donors(spark, root):
-    return estimates.approx_distinct_donors(cohorts.flag_returning(clean_rows(spark, root)))
+    return estimates.approx_distinct_donors(cohorts.latest_year_rows(clean_rows(spark, root)))
 
 
 def contribution_quantiles(spark, root):
-    return estimates.contribution_quantiles(cohorts.flag_returning(clean_rows(spark, root)))
+    return estimates.contribution_quantiles(cohorts.latest_year_rows(clean_rows(spark, root)))
 
 
 # Snapshot history.
@@ -242,11 +257,11 @@ def riding_history(spark, root):
 
 
 def latest_snapshot(spark, root):
-    return history.latest_snapshot(stored_party_totals(spark, root))
+    return history.latest_snapshot(cohorts.party_totals(latest_clean_rows(spark, root, 1)))
 
 
 def asof_baselines(spark, root):
-    return history.asof_baselines(cohorts.party_totals(clean_rows(spark, root)))
+    return history.asof_baselines(dated_versions(spark, root).withColumnRenamed("snapshot_date", "date_cumulatif"))
 
 
 def asof_deltas(spark, root):
@@ -255,7 +270,7 @@ def asof_deltas(spark, root):
 
 
 def snapshot_movers(spark, root):
-    return history.snapshot_movers(cohorts.riding_totals(clean_rows(spark, root)))
+    return history.snapshot_movers(cohorts.riding_totals(latest_clean_rows(spark, root, 2)))
 
 
 def weekly_party_totals(spark, root):

@@ -65,6 +65,11 @@ def prior_donors(clean: DataFrame) -> DataFrame:
     )
 
 
+def latest_year_rows(clean: DataFrame) -> DataFrame:
+    """The clean rows of each snapshot's latest fiscal year."""
+    return with_latest_year(clean).filter(F.col(YEAR) == F.col(Y))
+
+
 def donor_party_firsts(clean: DataFrame) -> DataFrame:
     """Per snapshot, donor and party: the first fiscal year given, with Y."""
     return (
@@ -235,15 +240,33 @@ def amount_band(amount) -> F.Column:
     return expr.otherwise(F.lit(">200"))
 
 
-def amount_bands(flagged: DataFrame) -> DataFrame:
-    """Distribution of year-Y amounts per snapshot, party and band (rows of flag_returning)."""
+def amount_bands(clean: DataFrame) -> DataFrame:
+    """Distribution of year-Y amounts per snapshot, party and band, with the rows of returning donors.
+
+    Each donor's rows are counted by band while the first year is found, so no
+    row has to be joined with its donor.
+    """
+    labels = ["nul", "<0", *[label for label, _, _ in AMOUNT_BANDS], ">200"]
+    rows = with_latest_year(clean).withColumn(
+        "tranche", F.when(F.col(YEAR) == F.col(Y), amount_band(F.col(AMOUNT)))
+    )
+    inside = {label: F.col("tranche") == label for label in labels}
+    donors = rows.groupBy(SNAPSHOT, Y, NAME, POSTAL, PARTY).agg(
+        F.min(YEAR).alias("__first"),
+        *[F.count_if(test).alias(f"n{i}") for i, test in enumerate(inside.values())],
+        *[F.sum(F.when(test, F.col(AMOUNT))).alias(f"m{i}") for i, test in enumerate(inside.values())],
+    )
+    bands = [F.struct(F.lit(b).alias("tranche"), F.col(f"n{i}").alias("n"), F.col(f"m{i}").alias("m")) for i, b in enumerate(labels)]
+    again = F.col("__first") < F.col(Y)
     return (
-        flagged.withColumn("tranche", amount_band(F.col(AMOUNT)))
+        donors.select(SNAPSHOT, PARTY, again.alias("again"), F.explode(F.array(*bands)).alias("band"))
+        .select(SNAPSHOT, PARTY, "again", "band.*")
+        .filter("n > 0")
         .groupBy(SNAPSHOT, PARTY, "tranche")
         .agg(
-            F.count(F.lit(1)).alias("lignes"),
-            F.sum(AMOUNT).cast(MONEY).alias("montant"),
-            F.sum("ancien_donateur").cast("long").alias("anciens"),
+            F.sum("n").cast("long").alias("lignes"),
+            F.sum("m").cast(MONEY).alias("montant"),
+            F.sum(F.when(F.col("again"), F.col("n")).otherwise(0)).cast("long").alias("anciens"),
         )
     )
 
@@ -415,7 +438,7 @@ def donor_retention_rate(retention: DataFrame) -> DataFrame:
     rate = F.col("donateurs_fideles") / F.col("donateurs_base")
     day = F.add_months(SNAPSHOT, 12)
     earlier = retention.filter(F.dayofmonth(day) == F.dayofmonth(SNAPSHOT)).select(
-        day.alias(SNAPSHOT), PARTY, (F.col("base") + 1).alias("base"), rate.alias("taux_an_passe")
+        day.alias(SNAPSHOT), PARTY, F.try_add("base", F.lit(1)).alias("base"), rate.alias("taux_an_passe")
     )
     current = retention.filter(F.col("base") == F.col(Y) - 1)
     return current.join(earlier, [SNAPSHOT, PARTY, "base"], "left").select(

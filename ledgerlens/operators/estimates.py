@@ -19,19 +19,19 @@ DISTINCT_RSD = 0.005
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_donors(flagged: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_donors(rows: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct donors per snapshot and party among year-Y rows.
 
     The donor is hashed as a struct, so a null postal code is a value of its own.
     """
-    return flagged.groupBy(SNAPSHOT, PARTY).agg(
+    return rows.groupBy(SNAPSHOT, PARTY).agg(
         F.approx_count_distinct(F.struct(NAME, POSTAL), rsd).cast("double").alias("donateurs_estimes")
     )
 
 
-def contribution_quantiles(flagged: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+def contribution_quantiles(rows: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate median and 90th percentile of year-Y amounts per snapshot and party."""
-    known = flagged.filter(F.col(AMOUNT).isNotNull())
+    known = rows.filter(F.col(AMOUNT).isNotNull())
     return known.groupBy(SNAPSHOT, PARTY).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx(AMOUNT, 0.5, accuracy).cast(MONEY).alias("mediane"),

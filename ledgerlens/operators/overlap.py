@@ -80,8 +80,8 @@ def multi_party_wide(clean: DataFrame, min_amount=MIN_AMOUNT, min_parties=MIN_PA
 
 def combination_text(scope: Scope = DEFAULT_SCOPE) -> F.Column:
     """Sorted party codes of all rows of a profile, joined by '-', rebuilt from the counts."""
-    parts = [F.array_repeat(F.lit(code), F.col(f"k_{code}").cast("int")) for code in sorted(scope.codes)]
-    return F.array_join(F.concat(*parts), "-")
+    parts = [F.repeat(F.lit(f"{code}-"), F.col(f"k_{code}").cast("int")) for code in sorted(scope.codes)]
+    return F.rtrim(F.concat(*parts), F.lit("-"))
 
 
 def party_combinations(clean: DataFrame, min_amount=MIN_AMOUNT, min_parties=MIN_PARTIES, scope: Scope = DEFAULT_SCOPE) -> DataFrame:

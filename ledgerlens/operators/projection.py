@@ -36,8 +36,9 @@ def year_end_projection(totals: DataFrame) -> DataFrame:
         F.max_by(AMOUNT, DATE).alias("montant_actuel"),
         F.regr_slope(F.col(AMOUNT).cast("double"), F.col("__day")).alias("pente_jour"),
     )
-    year_end = F.make_date(F.col(YEAR), F.lit(12), F.lit(31))
-    remaining = F.greatest(F.datediff(year_end, F.col("derniere_date")), F.lit(0))
+    # A misread year beyond the calendar has no end to wait for.
+    year_end = F.when(F.col(YEAR).between(1, 9999), F.make_date(F.least(YEAR, F.lit(9999)), F.lit(12), F.lit(31)))
+    remaining = F.greatest(F.coalesce(F.datediff(year_end, F.col("derniere_date")), F.lit(0)), F.lit(0))
     projected = F.col("montant_actuel").cast("double") + F.coalesce(F.col("pente_jour"), F.lit(0.0)) * remaining
     return fit.select(
         PARTY,

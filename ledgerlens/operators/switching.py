@@ -22,7 +22,7 @@ from ledgerlens.config import (
     YEAR,
     Scope,
 )
-from ledgerlens.functions.columns import join_null_safe, party_code
+from ledgerlens.functions.columns import party_code
 from ledgerlens.operators.clean import CLEAN_COLUMNS
 from ledgerlens.operators.clean import CLEAN_ROWS_SQL as _CLEAN_ROWS_SQL
 from ledgerlens.operators.cohorts import Y, with_latest_year
@@ -36,15 +36,14 @@ def _two_latest_years(clean: DataFrame) -> DataFrame:
 
 
 def single_party_donors(clean: DataFrame) -> DataFrame:
-    """Clean rows of years Y-1 and Y whose donor has exactly one clean row that year."""
-    rows = _two_latest_years(clean)
-    singles = (
-        rows.groupBy(SNAPSHOT, NAME, POSTAL, YEAR)
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .filter(F.col("__n") == 1)
-        .drop("__n")
-    )
-    return join_null_safe(rows, singles, [SNAPSHOT, NAME, POSTAL, YEAR], "left_semi").select(*CLEAN_COLUMNS)
+    """Clean rows of years Y-1 and Y whose donor has exactly one clean row that year.
+
+    The row is carried through the count, so it needs no join.
+    """
+    key = (SNAPSHOT, NAME, POSTAL, YEAR)
+    rest = [F.first(c).alias(c) for c in CLEAN_COLUMNS if c not in key]
+    donors = _two_latest_years(clean).groupBy(*key).agg(F.count(F.lit(1)).alias("__n"), *rest)
+    return donors.filter(F.col("__n") == 1).select(*CLEAN_COLUMNS)
 
 
 def switchers_with_riding(clean: DataFrame) -> DataFrame:

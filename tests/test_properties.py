@@ -39,7 +39,7 @@ def test_bands_and_distinct_counts_match_totals(clean_medium):
     totals = cohorts.party_totals(clean_medium).select(
         F.col("date_cumulatif").alias("snapshot_date"), "entite_politique", "annee_financiere", "donateurs"
     )
-    bands = cohorts.amount_bands(cohorts.flag_returning(clean_medium)).groupBy("snapshot_date", "entite_politique").agg(
+    bands = cohorts.amount_bands(clean_medium).groupBy("snapshot_date", "entite_politique").agg(
         F.sum("lignes").alias("lignes")
     )
     joined = totals.join(bands, ["snapshot_date", "entite_politique"])
