@@ -38,6 +38,7 @@ from ledgerlens.operators.clean import (
     parse_measures as _parse_measures,
 )
 from ledgerlens.plans import refresh
+from ledgerlens.plans.register_history import RegisterHistory
 from ledgerlens.plans.report import all_report_dates, daily_report as _daily_report
 from ledgerlens.plans.storage import new_run_folder, write_partitions, write_table
 from ledgerlens.plans.study import multi_party_study as _multi_party_study
@@ -322,7 +323,10 @@ def amount_revisions(spark, root):
 
 
 def register_versions_merge(spark, root):
-    return changes.register_versions(contributions(spark, root))
+    """Merge all snapshots into a stored table of line versions and return it."""
+    lines = RegisterHistory(spark, new_run_folder(spark, "register_versions"))
+    lines.merge(contributions(spark, root))
+    return lines.read()
 
 
 # Multi-party giving.

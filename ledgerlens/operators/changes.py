@@ -9,7 +9,9 @@ one row per snapshot date and is broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import AMOUNT, MONEY, NAME, PARTY, POSTAL, RAW_COLUMNS, SNAPSHOT, YEAR
@@ -124,23 +126,25 @@ def register_versions(contributions: DataFrame) -> DataFrame:
     )
 
 
-def merge_snapshot(versions: DataFrame, snapshot_rows: DataFrame, snapshot_date) -> DataFrame:
+def merge_snapshot(versions: DataFrame, snapshot_rows: DataFrame, snapshot_date: dt.date, merged: set[dt.date]) -> DataFrame:
     """Merge one snapshot (rows of read_contributions for that date) into a versions table.
 
-    Open versions whose count differs are closed at the snapshot and a new
-    version opens for every line whose count became positive or changed.  A
-    snapshot not after the latest date already in the table changes nothing,
-    so re-merging is harmless.
+    `merged` has the dates merged before.  Open versions whose count differs
+    are closed at the snapshot, and a new version opens for every line whose
+    count became positive or changed.  A snapshot that comes late is set
+    between its neighbours; one merged already changes nothing.
     """
-    day = F.lit(snapshot_date).cast("date")
-    latest = versions.agg(F.greatest(F.max("valid_from"), F.max("valid_to")).alias("__latest"))
-    if latest.filter(F.col("__latest") >= day).limit(1).count() > 0:
+    if snapshot_date in merged:
         return versions
+    day = F.lit(snapshot_date).cast("date")
     new = (
         snapshot_rows.filter(F.col(SNAPSHOT) == day)
         .groupBy(*RAW_COLUMNS)
         .agg(F.count(F.lit(1)).cast("long").alias("__new"))
     )
+    after = [d for d in merged if d > snapshot_date]
+    if after:
+        return _merge_between(versions, new, day, F.lit(min(after)))
     closed = versions.filter(F.col("valid_to").isNotNull())
     open_ = versions.filter(F.col("valid_to").isNull())
     both = join_null_safe(open_, new, RAW_COLUMNS, "full")
@@ -152,3 +156,34 @@ def merge_snapshot(versions: DataFrame, snapshot_rows: DataFrame, snapshot_date)
         *RAW_COLUMNS, F.col("__new").alias("lignes"), day.alias("valid_from"), F.lit(None).cast("date").alias("valid_to")
     )
     return closed.select(*VERSION_COLUMNS).unionByName(kept).unionByName(opened)
+
+
+def _merge_between(versions: DataFrame, new: DataFrame, day: Column, following: Column) -> DataFrame:
+    """Set a late snapshot's counts between those of its neighbours; `following` is the next merged date.
+
+    Each line becomes a list of dates with the count that holds from there on.
+    Where two counts fall on one date, a version's own one goes before the zero
+    that ends another.
+    """
+
+    def point(date: Column, lines: Column, rank: int) -> Column:
+        return F.struct(date.alias("valid_from"), lines.cast("long").alias("lignes"), F.lit(rank).alias("rank"))
+
+    then = (F.col("valid_from") <= following) & (F.col("valid_to").isNull() | (F.col("valid_to") > following))
+    known = [
+        point(F.col("valid_from"), F.col("lignes"), 1),
+        F.when(F.col("valid_to").isNotNull(), point(F.col("valid_to"), F.lit(0), 0)),
+        F.when(then, point(following, F.col("lignes"), 1)),
+        point(day, F.lit(0), 0),
+        point(following, F.lit(0), 0),
+    ]
+    added = [point(day, F.col("__new"), 1), point(following, F.lit(0), 0)]
+    points = versions.select(*RAW_COLUMNS, F.explode(F.array_compact(F.array(*known))).alias("p")).unionByName(
+        new.select(*RAW_COLUMNS, F.explode(F.array(*added)).alias("p"))
+    )
+    counts = points.groupBy(*RAW_COLUMNS, "p.valid_from").agg(F.max_by("p.lignes", "p.rank").alias("lignes"))
+    # A line has at most one point for each snapshot.
+    line = Window.partitionBy(*RAW_COLUMNS).orderBy("valid_from")
+    changed = counts.withColumn("before", F.lag("lignes", 1, 0).over(line)).filter("lignes != before")
+    spans = changed.withColumn("valid_to", F.lead("valid_from").over(line))
+    return spans.filter("lignes > 0").select(*VERSION_COLUMNS)

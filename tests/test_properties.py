@@ -109,9 +109,9 @@ def test_versions_merged_one_by_one_equal_all_at_once(spark, small, scratch):
     schema = at_once.schema
     merged = spark.createDataFrame([], schema)
     for i, day in enumerate(dates):
-        changes.merge_snapshot(merged, subset, day).write.parquet(f"{scratch}/versions-{i}")
+        changes.merge_snapshot(merged, subset, day, set(dates[:i])).write.parquet(f"{scratch}/versions-{i}")
         merged = spark.read.parquet(f"{scratch}/versions-{i}")
-    again = changes.merge_snapshot(merged, subset, dates[-1])
+    again = changes.merge_snapshot(merged, subset, dates[-1], set(dates))
     assert sorted(map(tuple, merged.collect()), key=str) == sorted(map(tuple, at_once.collect()), key=str)
     assert again.exceptAll(merged).count() == 0 and merged.exceptAll(again).count() == 0
 
