@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.tables import NO_ID, join_groups, partitions, row_id, shown_id, stored, table
 from ledgerlens.plans.storage import new_run_folder
+from ledgerlens.sources.files import file_names, write_text
 
 BLANKS = r"[\x20\x09-\x0D]+"
 
@@ -25,12 +26,19 @@ def text_digest(text: Column) -> Column:
 
 
 class DigestIndex:
-    """A table of known digests at `path`, clustered into buckets sorted by digest."""
+    """A table of known digests at `path`, clustered into buckets sorted by digest.
+
+    The number of buckets is fixed when the index is made and written beside
+    it, so that it can be opened with any settings and from any catalog.
+    """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
         self.path = path
-        self.buckets = buckets or partitions(spark)
+        folder, own = path.rsplit("/", 1)
+        if f"{own}.buckets" not in file_names(spark, folder):
+            write_text(spark, f"{path}.buckets", f"{buckets or partitions(spark)}\n")
+        self.buckets = int(spark.read.text(f"{path}.buckets").first()[0])
         self.name = "digest_index_" + hashlib.sha256(path.encode()).hexdigest()[:16]
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} (text_sha256 STRING, keep_id BIGINT) USING parquet "
@@ -58,8 +66,9 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept, text_sha256; the index learns the new texts.
 
     Of equal texts the smallest doc_id stays, unless the index already knows
-    the text: then the earlier document stays and all of these go.  A null text
-    is empty.  Of rows that repeat both id and text one stays.  A missing
+    the text: then the earlier document stays and all others go.  The earlier
+    document itself, met again, stays too, so a batch can be repeated.  A null
+    text is empty.  Of rows that repeat both id and text one stays.  A missing
     doc_id sorts before all others.  group_size counts the rows of `docs`.
     """
     rows = docs.select(row_id().alias("doc_id"), text_digest(F.col("text")).alias("text_sha256"))
@@ -73,7 +82,6 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
     groups = groups.join(index.read().hint("merge"), "text_sha256", "left").select(
         "text_sha256",
         "group_size",
-        F.col("keep_id").isNotNull().alias("known"),
         F.coalesce("keep_id", "first_id").alias("keep_id"),
     )
     groups = stored(groups, "judged_groups")
@@ -86,7 +94,7 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
             shown_id().alias("doc_id"),
             shown_id("keep_id").alias("keep_id"),
             "group_size",
-            (~F.col("known") & (F.col("doc_id") == F.col("keep_id")) & (F.col("copy") == 1)).alias("kept"),
+            ((F.col("doc_id") == F.col("keep_id")) & (F.col("copy") == 1)).alias("kept"),
             "text_sha256",
         )
     )

@@ -43,6 +43,27 @@ def test_later_batches_lose_to_earlier_ones(spark):
     assert sorted(r.keep_id for r in index.read().collect()) == [2, 5, 6]
 
 
+def test_repeated_batch_keeps_what_it_kept(spark):
+    index = new_index(spark)
+    batch = spark.createDataFrame([(5, "a b"), (6, "c"), (7, "c")], "doc_id long, text string")
+    first = sorted(map(tuple, deduplicate(batch, index).collect()))
+    assert sorted(map(tuple, deduplicate(batch, index).collect())) == first
+    assert index.read().count() == 2
+
+
+def test_index_opens_with_other_settings(spark):
+    path = f"{new_run_folder(spark, 'index')}/index"
+    index = DigestIndex(spark, path, 8)
+    known = spark.range(200).selectExpr("id as doc_id", "concat('text ', id) as text")
+    deduplicate(known, index).collect()
+    # Forgotten by the catalog, as in another session.
+    spark.sql(f"DROP TABLE {index.name}")
+    again = DigestIndex(spark, path, 4)
+    assert again.buckets == 8
+    later = known.selectExpr("doc_id + 1000 as doc_id", "text")
+    assert deduplicate(later, again).filter("kept").count() == 0
+
+
 def test_kept_documents_have_all_columns_once(spark, docs, rows, no_docs):
     kept = keep_first_copies(docs, new_index(spark))
     assert kept.columns == docs.columns
