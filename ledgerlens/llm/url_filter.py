@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.tables import stored, table
+from ledgerlens.llm.tables import join_groups, stored, table
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -43,7 +43,6 @@ RULES = (
 SAMPLE_ROWS = 20_000
 TREES = 12
 DEPTH = 4
-SUFFIX_BUCKETS = 1024
 FEATURES = (
     "url_length",
     "host_length",
@@ -77,7 +76,7 @@ def fitting_rule(rules: tuple[UrlRule, ...]) -> Column:
 
 
 def _lexical(urls: DataFrame) -> DataFrame:
-    """Add the features that need the address alone, and the bucket of its host suffix."""
+    """Add the features that need the address alone, and its host's suffix."""
     url = F.coalesce(F.col("url"), F.lit(""))
     length = F.greatest(F.length(url), F.lit(1))
     letters = F.filter(F.split(url, ""), lambda c: c != "")
@@ -86,7 +85,6 @@ def _lexical(urls: DataFrame) -> DataFrame:
         share = (F.length(url) - F.length(F.replace(url, c, F.lit("")))) / length
         return total - share * F.log2(share)
 
-    suffix = F.substring_index("host", ".", -2)
     return urls.withColumns(
         {
             "url_length": F.length(url).cast("double"),
@@ -96,7 +94,7 @@ def _lexical(urls: DataFrame) -> DataFrame:
             "digit_ratio": F.regexp_count(url, F.lit("[0-9]")) / length,
             "entropy": F.aggregate(F.array_distinct(letters), F.lit(0.0), add),
             "parameters": F.regexp_count(F.regexp_extract(url, r"\?([^#]*)", 1), F.lit("[^&]+")).cast("double"),
-            "bucket": F.pmod(F.xxhash64(suffix), F.lit(SUFFIX_BUCKETS)),
+            "suffix": F.substring_index("host", ".", -2),
         }
     )
 
@@ -107,19 +105,22 @@ def judge(urls: DataFrame, rules: tuple[UrlRule, ...] = RULES, sample_rows: int
     The trees are fitted on about `sample_rows` of the addresses that rules
     decide.  If these all have one verdict, the others get it too; if there are
     none, all are allowed.  A null address has an empty host and path and is
-    judged like any other.
+    judged like any other.  Columns of `urls` that have the name of a new one
+    are replaced.
     """
-    own = urls.columns
+    own = [F.col(f"row.`{c}`") for c in urls.columns if c not in ("host", "path", "rule", "verdict", "chance_blocked")]
     host, path = host_and_path(F.col("url"))
-    ruled = urls.withColumns({"host": host, "path": path}).withColumn("fit", fitting_rule(rules))
+    ruled = urls.select("url", F.struct(*urls.columns).alias("row"), host.alias("host"), path.alias("path"))
+    ruled = ruled.withColumn("fit", fitting_rule(rules))
     data = _lexical(ruled)
     blocked = (F.col("fit.verdict") == BLOCK).cast("double")
     labelled = data.filter("fit is not null").withColumn("label", blocked)
-    # One row per bucket, so at most SUFFIX_BUCKETS.
-    suffixes = labelled.groupBy("bucket").agg(F.sum("label").alias("bad"), F.count("label").alias("n"))
+    suffixes = data.withColumn("label", blocked).groupBy("suffix").agg(
+        F.sum("label").alias("bad"), F.count("label").alias("n"), F.count(F.lit(1)).alias("group_size")
+    )
     suffixes = stored(suffixes, "suffixes")
-    total = suffixes.agg(F.sum("bad"), F.sum("n")).first()
-    bad, n = total[0] or 0.0, total[1] or 0
+    total = suffixes.agg(F.sum("bad"), F.sum("n"), F.sum("group_size")).first()
+    bad, n, everything = total[0] or 0.0, total[1] or 0, total[2] or 0
     keep = [*own, "host", "path", F.col("fit.rule").alias("rule")]
     if bad in (0.0, float(n)):
         rest = F.lit(BLOCK if n and bad else ALLOW)
@@ -128,11 +129,13 @@ def judge(urls: DataFrame, rules: tuple[UrlRule, ...] = RULES, sample_rows: int
     assemble = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
 
     def features(df: DataFrame) -> DataFrame:
-        joined = df.join(F.broadcast(suffixes), "bucket", "left").withColumn("suffix_blocked", rate)
+        joined = join_groups(df, suffixes, ["suffix"], everything).withColumn("suffix_blocked", rate)
         return assemble.transform(joined)
 
     sample = labelled.filter(F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < 1_000_000 * min(1.0, sample_rows / n))
-    sample = features(sample).select("features", "label").coalesce(4)
+    # Stored first, so that all tasks take part in the scan.
+    sample = stored(features(sample).select(*FEATURES, "label"), "sample").coalesce(4)
+    sample = assemble.transform(sample).select("features", "label")
     trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=11).fit(sample)
     judged = trees.transform(features(data))
     chance = vector_to_array("probability")[1]

@@ -32,6 +32,14 @@ def test_rules_and_trees(spark):
     assert like_blocked.count("block") > 0.9 * len(like_blocked)
 
 
+def test_columns_with_the_names_of_others(spark):
+    urls = [f"http://a{i}.example.org/en/{i}" for i in range(20)] + [f"http://v.net/{i}" for i in range(5)]
+    made = spark.createDataFrame([(i, u, "b", "h", "s", "r") for i, u in enumerate(urls)], "page_id long, url string, bucket string, host string, suffix string, row string")
+    found = judge(made)
+    assert found.columns == ["page_id", "url", "bucket", "suffix", "row", "host", "path", "rule", "verdict", "chance_blocked"]
+    assert {(r.bucket, r.suffix, r.row) for r in found.collect()} == {("b", "s", "r")}
+
+
 def test_without_labels_all_are_allowed(spark):
     made = spark.createDataFrame([(1, "http://a.net/x"), (2, None)], "page_id long, url string")
     assert {r.verdict for r in judge(made).collect()} == {"allow"}
