@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import components
-from ledgerlens.llm.tables import join_groups, only_ids, partitions, row_id, shown_id, stored, table
+from ledgerlens.llm.tables import Keys, join_groups, only_ids, partitions, stored, table
 from ledgerlens.llm.words import Words, chunks, mix, run_hashes, split_words
 
 SHINGLE = 5
@@ -307,10 +307,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     The class is the smallest doc_id among the documents connected by pairs of
     similarity 0.8 or more.  Equal word sequences are always in one class,
     however short.  A document without words, or a null text, is in a class of
-    its own.  Rows that repeat a doc_id are one document; a missing doc_id
-    counts as the smallest.
+    its own.  Rows that repeat a doc_id and its text are one document; each
+    returns a row.  Documents without an id, or with one that another text has
+    too, count as the smallest (see `Keys`).
     """
-    docs = docs.select(row_id().alias("doc_id"), "text")
+    keys = Keys(docs)
+    return keys.shown(_classes(keys.docs), "doc_id", "class_id").select("doc_id", "class_id")
+
+
+def _classes(docs: DataFrame) -> DataFrame:
+    """The classes of near duplicates, as (doc_id, class_id), of documents that each have an id of their own."""
     signed = stored(
         docs.mapInArrow(_signed, "doc_id long, whole long, sum long, bands array<long>"), "signatures"
     )
@@ -329,16 +335,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents with the smallest doc_id of their class, with all their columns."""
-    kept = near_duplicates(docs).filter("doc_id = class_id").select(F.col("doc_id").alias("__id"))
-    once = docs.withColumn("__id", row_id()).join(kept, "__id", "left_semi")
-    once = once.withColumn("__copy", F.row_number().over(Window.partitionBy("__id").orderBy("__id")))
-    return once.filter("__copy = 1").select(*docs.columns)
+    """The documents with the smallest doc_id of their class, with all their columns.
+
+    Of rows that repeat both doc_id and text one stays.  Documents without
+    words, nulls among them, are no copies of each other.
+    """
+    keys = Keys(docs, rows=True)
+    kept = _classes(keys.docs.select("doc_id", "text")).filter("doc_id = class_id").select("doc_id")
+    once = keys.docs.select("doc_id", "row").join(kept, "doc_id", "left_semi")
+    once = once.withColumn("copy", F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id")))
+    return once.filter("copy = 1").select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The class of near duplicates of every document, and whether it is the one to keep."""
-    classes = near_duplicates(table(spark, root, "documents"))
-    return classes.select(
-        shown_id().alias("doc_id"), shown_id("class_id").alias("class_id"), (F.col("doc_id") == F.col("class_id")).alias("kept")
-    )
+    keys = Keys(table(spark, root, "documents"))
+    classes = _classes(keys.docs).withColumn("kept", F.col("doc_id") == F.col("class_id"))
+    return keys.shown(classes, "doc_id", "class_id").select("doc_id", "class_id", "kept")

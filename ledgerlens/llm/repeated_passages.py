@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.tables import partitions, row_id, shown_id, stored, table
+from ledgerlens.llm.tables import Keys, partitions, stored, table
 from ledgerlens.llm.words import Words, chunks, mix, run_hashes, split_words
 
 WINDOW = 20
@@ -178,7 +178,7 @@ def _half_windows(size: int) -> Callable[[pa.RecordBatch], Entries]:
         new = np.ones(len(start), bool)
         new[1:] = (least[1:] != least[:-1]) | (doc[1:] != doc[:-1])
         at = np.flatnonzero(new)
-        end = np.append(at[1:], len(start)) - 1
+        end = np.append(at[1:], len(start))[: len(at)] - 1
         at = np.concatenate([at, at[first[at] != last[end]]])
         return least[at], part.column(0).to_numpy()[doc[at]], np.arange(len(at))
 
@@ -245,16 +245,18 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW) -> DataFrame:
 
     A word goes if any window of `size` words over it also begins earlier,
     judged on the texts as given.  A null text has no words.  Rows that repeat
-    a doc_id and its text are one document and get the same result.
+    a doc_id and its text are one document and get the same result.  Documents
+    without an id, or with one that another text has too, come before all
+    others (see `Keys`).
     """
-    docs = docs.select(row_id().alias("doc_id"), "text")
+    keys = Keys(docs)
+    docs = keys.docs
     repeats = repeated_windows(docs, size)
     marked = docs.join(repeats, "doc_id", "left").select(
         "doc_id", "text", F.coalesce("marks", F.array().cast("array<long>")).alias("marks")
     )
-    return marked.mapInArrow(_rest(size), "doc_id long, n_words long, n_removed long, kept string").withColumn(
-        "doc_id", shown_id()
-    )
+    left = marked.mapInArrow(_rest(size), "doc_id long, n_words long, n_removed long, kept string")
+    return keys.shown(left, "doc_id").select("doc_id", "n_words", "n_removed", "kept")
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -32,6 +32,50 @@ def shown_id(column: str = "doc_id") -> Column:
     return F.when(F.col(column) != F.lit(NO_ID), F.col(column))
 
 
+# Ids given to documents without one, and to those that share theirs with another text.
+WITHOUT_ID = (NO_ID, 2**62)
+SHARED_ID = (-(2**62), 2**61)
+
+
+class Keys:
+    """An id of its own for every different document (doc_id, text), and the way back.
+
+    Documents without an id, or with one that another text has too, get ids
+    from their texts' hashes.  These are smaller than all others, so such
+    documents count as the first ones.  `docs` gets the columns doc_id, text
+    and, if wanted, `row` with all columns as they were.
+    """
+
+    def __init__(self, docs: DataFrame, rows: bool = False):
+        def hashed(first: int, size: int) -> Column:
+            return F.xxhash64(F.coalesce("text", F.lit("")), "doc_id").bitwiseAND(size - 1) + F.lit(first)
+
+        row = [F.struct(*docs.columns).alias("row")] if rows else []
+        columns = ["text", *["row"] * rows]
+        docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *row)
+        own, shared = F.coalesce("doc_id", hashed(*WITHOUT_ID)), hashed(*SHARED_ID)
+        digest = F.xxhash64(F.coalesce("text", F.lit("")))
+        texts = docs.filter("doc_id is not null").groupBy("doc_id").agg(F.min(digest).alias("a"), F.max(digest).alias("b"))
+        ids = stored(texts.filter("a != b").select("doc_id"), "shared_ids")
+        self.names = None
+        self.docs = docs.select(own.alias("doc_id"), *columns)
+        if not ids.isEmpty():
+            marked = docs.join(ids.withColumn("shared", F.lit(True)), "doc_id", "left")
+            self.docs = marked.select(F.when(F.col("shared"), shared).otherwise(own).alias("doc_id"), *columns)
+            self.names = stored(docs.join(ids, "doc_id", "left_semi").select(shared.alias("key"), "doc_id").distinct(), "names")
+
+    def shown(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """The rows with the documents' given ids in place of their own ones."""
+        for c in columns:
+            given = F.when(F.col(c) >= sum(WITHOUT_ID), F.col(c))
+            if self.names is None:
+                rows = rows.withColumn(c, given)
+            else:
+                names = self.names.select(F.col("key").alias(c), F.col("doc_id").alias("__given"))
+                rows = rows.join(names, c, "left").withColumn(c, F.coalesce("__given", given)).drop("__given")
+        return rows
+
+
 def partitions(spark: SparkSession) -> int:
     """The number of shuffle partitions, which users set in proportion to their data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

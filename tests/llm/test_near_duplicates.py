@@ -33,14 +33,25 @@ def test_classes_are_those_of_all_pairs(docs, rows):
     found = near_duplicates(docs).collect()
     wanted = expected(rows)
     assert len(found) == len(rows)
-    assert {r.doc_id: r.class_id for r in found if r.doc_id >= 0} == {
-        k: -(2**63) if v is None else v for k, v in wanted.items() if k is not None
-    }
+    assert {r.doc_id: r.class_id for r in found} == wanted
     kept = keep_one_of_each(docs)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id or -1 for r in kept.collect()) == sorted(k or -1 for k, v in wanted.items() if k == v)
 
 
+def test_texts_without_an_id_of_their_own_stay_apart(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(30)) for name in "abcdef"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[0]), (7, texts[2]), (7, texts[3]), (8, texts[3]), (9, texts[4]), (None, None)]
+    made = spark.createDataFrame([(*r, n) for n, r in enumerate(rows)], "doc_id long, text string, row int")
+    kept = keep_one_of_each(made)
+    assert kept.columns == made.columns
+    assert sorted(str((r.doc_id, r.text)) for r in kept.collect()) == sorted(
+        map(str, [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (9, texts[4]), (None, None)])
+    )
+    found = sorted(str((r.doc_id, r.class_id)) for r in near_duplicates(made).collect())
+    assert found == sorted(map(str, [(None, None)] * 4 + [(7, 7), (7, 7), (8, 7), (9, 9)]))
+
+
 def test_copies_that_resemble_only_their_original_join_it(spark):
     # Made up for this test: each copy has other edits, so that two copies have fewer than 0.8 of their runs in common.
     rng = np.random.default_rng(5)

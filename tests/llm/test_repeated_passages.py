@@ -37,5 +37,14 @@ def test_short_texts_that_repeat_themselves(spark):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in found} == expected(rows, 20)
 
 
+def test_texts_without_an_id_of_their_own_stay_apart(spark):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    rows = [(None, a), (None, b), (None, "short"), (3, c), (3, "brief"), (5, f"{c} {a}"), (6, b + " end")]
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(str((r.doc_id, r.n_words, r.kept)) for r in found) == sorted(
+        map(str, [(None, 40, a), (None, 40, b), (None, 1, "short"), (3, 40, c), (3, 1, "brief"), (5, 80, ""), (6, 41, "end")])
+    )
+
+
 def test_no_documents(no_docs):
     assert remove_repeated_passages(no_docs).count() == 0
