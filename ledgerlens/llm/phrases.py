@@ -1,8 +1,8 @@
 """Phrases whose words occur together more often than by chance.
 
-Phrases are counted in streams: the words first, then phrases of two words
-that are frequent, then longer ones made of frequent pairs.  The stream of all
-frequent phrases is read in two orders.  In prefix order, the phrases that
+Phrases are counted in streams: the words first, then phrases made of pairs of
+frequent words that are frequent themselves.  The stream of all frequent
+phrases is read in two orders.  In prefix order, the phrases that
 begin alike stand together, so one pass sees the count of each beginning and
 of each longer phrase with one more word at the end.  In suffix order, a pass
 sees the count of each ending and of each phrase with one more word in front.
@@ -92,11 +92,28 @@ def _phrase_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return run_hashes(hashes, at, at + size)
 
 
+def _frequent_at(pieces: _Pieces, size: int, bitmap: np.ndarray) -> np.ndarray:
+    """Whether a frequent phrase of `size` words begins at each word; also true for a few others."""
+    out = np.zeros(len(pieces.start), bool)
+    hashes = _phrase_hashes(pieces.hashes, size)
+    out[: len(hashes)] = _pass(_bits(hashes), bitmap)
+    return out
+
+
+def _counted_pairs(batch: pa.RecordBatch, bitmap: np.ndarray) -> pa.RecordBatch:
+    """Hashes of all pairs of frequent words in a part of the documents, with their counts there."""
+    pieces = _Pieces(batch)
+    frequent = _frequent_at(pieces, 1, bitmap)
+    pair = np.flatnonzero((pieces.left[:-1] > 1) & frequent[:-1] & frequent[1:])
+    hashes, count = np.unique(run_hashes(pieces.hashes, pair, pair + 2), return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(count)], ["hash", "a"])
+
+
 def _counted(batch: pa.RecordBatch, sizes: range, bitmap: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """Each different phrase of the given sizes in a part of the documents, with its count there.
 
-    With a filter of frequent phrases one word shorter than the smallest size,
-    only phrases made of these are counted.
+    With a filter of frequent phrases of the smallest size, only phrases made
+    of these are counted.
     """
     pieces = _Pieces(batch)
     n = len(pieces.start)
@@ -105,21 +122,18 @@ def _counted(batch: pa.RecordBatch, sizes: range, bitmap: np.ndarray | None) ->
     names = pieces.text.dictionary_encode()
     # Equal phrases have equal numbers: one word more turns two numbers into a new one.
     number = names.indices.to_numpy().astype(np.int64) * len(pieces.langs.dictionary) + pieces.lang
-    if bitmap is not None:
-        part = sizes[0] - 1
-        frequent = np.zeros(n, bool)
-        shorter = _phrase_hashes(pieces.hashes, part)
-        frequent[: len(shorter)] = _pass(_bits(shorter), bitmap)
+    part = sizes[0]
+    frequent = np.ones(n, bool) if bitmap is None else _frequent_at(pieces, part, bitmap)
     where = np.arange(n)
     numbers = number
     for size in range(1, sizes[-1] + 1):
         if size > 1:
             keep = pieces.left[where] >= size
-            if bitmap is not None and size > part:
+            if size > part:
                 keep[keep] &= frequent[where[keep] + size - part]
             where = where[keep]
             numbers = numbers[keep] * (number.max() + 1) + number[where + size - 1]
-        if bitmap is not None and size == part:
+        if size == part:
             where, numbers = where[frequent[where]], numbers[frequent[where]]
         different, first, again, count = np.unique(numbers, return_index=True, return_inverse=True, return_counts=True)
         numbers = again.reshape(-1)
@@ -144,38 +158,50 @@ def _count(docs: DataFrame, sizes: range, bitmap: np.ndarray | None = None) -> D
     return docs.mapInArrow(task, COUNTS).groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
 
 
-def _filter_of(phrases: DataFrame) -> np.ndarray:
-    """A bitmap that the given phrases pass."""
+def _hashes(words: DataFrame) -> DataFrame:
+    """The hash that each word of a language has in its documents."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            split = pc.split_pattern(batch.column(1), " ")
-            size = pc.list_value_length(split).to_numpy()
-            words = _text_hashes(split.flatten())
-            words = mix(words ^ np.repeat(_text_hashes(batch.column(0)), size))
-            end = np.cumsum(size)
-            places = _bits(run_hashes(words, end - size, end)).ravel()
-            yield pa.RecordBatch.from_arrays([pa.array(places >> 6), pa.array(np.int64(1) << (places & 63))], ["at", "bits"])
+            words = mix(_text_hashes(batch.column(1)) ^ _text_hashes(batch.column(0)))
+            yield pa.RecordBatch.from_arrays([pa.array(_phrase_hashes(words, 1).view(np.int64))], ["hash"])
+
+    return words.select("lang", "phrase").mapInArrow(task, "hash long")
+
 
+def _filter_of(hashes: DataFrame) -> np.ndarray:
+    """A bitmap that phrases with the given hashes pass."""
+    places = F.array(F.shiftrightunsigned("hash", 64 - FILTER_LOG2), F.col("hash").bitwiseAND((1 << FILTER_LOG2) - 1))
+    bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
+    spread = hashes.select(F.explode(places).alias("place")).groupBy(F.shiftright("place", 6).alias("at"))
     # At most 2**(FILTER_LOG2 - 6) rows.
-    found = phrases.select("lang", "phrase").mapInArrow(task, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits"))
-    rows = found.toArrow()
+    rows = spread.agg(F.bit_or(bit).alias("bits")).toArrow()
     bitmap = np.zeros(1 << (FILTER_LOG2 - 6), np.int64)
     bitmap[rows.column("at").to_numpy()] = rows.column("bits").to_numpy()
     return bitmap.view(np.uint8)
 
 
 def _frequent(docs: DataFrame, least: int, longest: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The counts of all words; those of all phrases of 2 to `longest` words with a >= least; each language's n."""
+    """The counts of all words; those of all phrases of 2 to `longest` words with a >= least; each language's n.
+
+    Most pairs are rare, so they are first counted by their hashes, which are
+    shorter.  Pairs whose hash is frequent, and longer phrases made of these,
+    are then counted by their words.
+    """
     words = stored(_count(docs, range(1, 2)), "word_counts")
     totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
     frequent = F.col("a") >= least
     words = words.filter(frequent)
-    pairs = stored(_count(docs, range(2, 3), _filter_of(words)).filter(frequent), "pair_counts")
-    if longest == 2:
-        return words, pairs, totals
-    longer = _count(docs, range(3, longest + 1), _filter_of(pairs)).filter(frequent)
-    return words, pairs.unionByName(stored(longer, "longer_counts")), totals
+    held = docs.sparkSession.sparkContext.broadcast(_filter_of(_hashes(words)))
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch):
+                yield _counted_pairs(part, held.value)
+
+    pairs = docs.mapInArrow(task, "hash long, a long").groupBy("hash").agg(F.sum("a").alias("a")).filter(frequent)
+    found = _count(docs, range(2, longest + 1), _filter_of(pairs.select("hash"))).filter(frequent)
+    return words, stored(found, "phrase_counts"), totals
 
 
 def _in_order(phrases: DataFrame, words: Column, side: str, longest: int) -> DataFrame:
