@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.config import NAME, POSTAL, SNAPSHOT
+
 # Row limit under which a looked-up table is shipped to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -24,6 +26,15 @@ def per_snapshot(df: DataFrame) -> DataFrame:
     return F.broadcast(df)
 
 
+def by_donor(rows: DataFrame) -> DataFrame:
+    """Bring each donor's rows of a snapshot together, so that steps by donor need no further shuffle.
+
+    Most donors have few rows, so counting them before the shuffle would only
+    fill memory.  A placeholder donor is still spread over all snapshots.
+    """
+    return rows.repartition(SNAPSHOT, NAME, POSTAL)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast `df` when it has at most `max_rows` rows; else leave the join to the planner.
 

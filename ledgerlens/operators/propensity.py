@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import AMOUNT, NAME, PARTY, POSTAL, SNAPSHOT, YEAR
+from ledgerlens.functions.joins import by_donor
 from ledgerlens.operators.cohorts import Y, amount_band, with_latest_year
 
 # Pseudo-counts of the shrinkage toward the party rate and the overall rate.
@@ -35,7 +36,7 @@ def donor_years(clean: DataFrame) -> DataFrame:
 
     The main party got the largest sum; of equal ones it is the last by name.
     """
-    per_party = with_latest_year(clean).groupBy(SNAPSHOT, Y, NAME, POSTAL, YEAR, PARTY).agg(
+    per_party = by_donor(with_latest_year(clean)).groupBy(SNAPSHOT, Y, NAME, POSTAL, YEAR, PARTY).agg(
         F.count(F.lit(1)).alias("__party_rows"), F.sum(AMOUNT).alias("__party_amount")
     )
     per_year = per_party.groupBy(SNAPSHOT, Y, NAME, POSTAL, YEAR).agg(
@@ -65,18 +66,19 @@ def training_examples(years: DataFrame, last_target_offset: int = 1) -> DataFram
 
 
 def switch_rates(examples: DataFrame) -> DataFrame:
-    """Smoothed switching rate per snapshot, party, amount band and tenure."""
-    overall = examples.groupBy(SNAPSHOT).agg(F.avg("__switched").alias("__base"))
-    party = examples.groupBy(SNAPSHOT, PARTY).agg(F.count(F.lit(1)).alias("__pn"), F.sum("__switched").alias("__ps"))
+    """Smoothed switching rate per snapshot, party, amount band and tenure.
+
+    The examples are read once: the party's and the overall rate are sums of the cells.
+    """
     cells = examples.groupBy(SNAPSHOT, PARTY, "tranche", "anciennete").agg(
         F.count(F.lit(1)).alias("exemples"), F.sum("__switched").alias("__cs")
     )
-    party = party.join(F.broadcast(overall), SNAPSHOT).withColumn(
-        "__party_rate", (F.col("__ps") + PARTY_PRIOR * F.col("__base")) / (F.col("__pn") + PARTY_PRIOR)
-    )
-    return cells.join(F.broadcast(party.select(SNAPSHOT, PARTY, "__party_rate", "__base")), [SNAPSHOT, PARTY]).withColumn(
+    whole, party = Window.partitionBy(SNAPSHOT), Window.partitionBy(SNAPSHOT, PARTY)
+    base = F.sum("__cs").over(whole) / F.sum("exemples").over(whole)
+    party_rate = (F.sum("__cs").over(party) + PARTY_PRIOR * F.col("__base")) / (F.sum("exemples").over(party) + PARTY_PRIOR)
+    return cells.withColumn("__base", base).withColumn("__party_rate", party_rate).withColumn(
         "__rate", (F.col("__cs") + CELL_PRIOR * F.col("__party_rate")) / (F.col("exemples") + CELL_PRIOR)
-    )
+    ).filter(F.col(PARTY).isNotNull())
 
 
 def switcher_propensity(clean: DataFrame, last_target_offset: int = 1, score_offset: int = 0) -> DataFrame:
@@ -87,18 +89,17 @@ def switcher_propensity(clean: DataFrame, last_target_offset: int = 1, score_off
     exemples (training examples behind the score's cell).
     """
     years = donor_years(clean)
-    rates = switch_rates(training_examples(years, last_target_offset))
-    party_rates = rates.groupBy(SNAPSHOT, PARTY).agg(F.max("__party_rate").alias("__p_rate"), F.max("__base").alias("__b"))
-    overall = rates.groupBy(SNAPSHOT).agg(F.max("__base").alias("__o"))
-    current = years.filter(F.col(YEAR) == F.col(Y) - score_offset)
-    scored = (
-        current.join(F.broadcast(rates.select(SNAPSHOT, PARTY, "tranche", "anciennete", "__rate", "exemples")),
-                     [SNAPSHOT, PARTY, "tranche", "anciennete"], "left")
-        .join(F.broadcast(party_rates), [SNAPSHOT, PARTY], "left")
-        .join(F.broadcast(overall), SNAPSHOT, "left")
+    cell = F.concat_ws("|", PARTY, "tranche", "anciennete")
+    # One row for each snapshot, with the rates of its few cells.
+    rates = switch_rates(training_examples(years, last_target_offset)).groupBy(SNAPSHOT).agg(
+        F.map_from_entries(F.collect_list(F.struct(cell, F.struct("__rate", "exemples")))).alias("__cells"),
+        F.map_from_entries(F.collect_set(F.struct(PARTY, "__party_rate"))).alias("__parties"),
+        F.max("__base").alias("__base"),
     )
-    score = F.coalesce(F.col("__rate"), F.col("__p_rate"), F.col("__o"))
+    current = years.filter(F.col(YEAR) == F.col(Y) - score_offset)
+    scored = current.join(F.broadcast(rates), SNAPSHOT, "left").withColumn("__cell", F.try_element_at("__cells", cell))
+    score = F.coalesce("__cell.__rate", F.try_element_at("__parties", PARTY), "__base")
     return scored.select(
         SNAPSHOT, NAME, POSTAL, YEAR, PARTY, "tranche", "anciennete",
-        score.alias("score"), F.coalesce(F.col("exemples"), F.lit(0)).cast("long").alias("exemples"),
+        score.alias("score"), F.coalesce(F.col("__cell.exemples"), F.lit(0)).cast("long").alias("exemples"),
     )
