@@ -1,10 +1,10 @@
 """What changes from one snapshot to the next.
 
-Each comparison relabels the rows of the previous snapshot with the date they
-are compared against, stacks them with the current rows and aggregates once
-per line key.  A union and one aggregation replace a full outer join, and keys
-with null parts group together as they should.  The previous-date mapping has
-one row per snapshot date and is broadcast.
+Each comparison brings all rows of a line key together, whatever their
+snapshot, in one shuffle.  There they are counted by snapshot, and each count
+is set beside the one of the previous snapshot by a second aggregation, so
+nothing is joined and keys with null parts group together as they should.  The
+previous-date mapping has one row per snapshot date and is broadcast.
 """
 
 from __future__ import annotations
@@ -28,38 +28,32 @@ def previous_dates(rows: DataFrame) -> DataFrame:
 
 
 def _paired_counts(counts: DataFrame, keys, value_cols, mapping: DataFrame) -> DataFrame:
-    """Stack current and previous values per (snapshot, previous_date, key).
+    """Current and previous values per (snapshot, previous_date, key), for keys present in either.
 
     Current values land in `cur_*`, previous ones in `prev_*`.  Snapshots are
     those of `mapping`; the first one pairs with nothing.
     """
-    mapping = per_snapshot(mapping)
-    cur = counts.join(mapping, SNAPSHOT).select(
-        SNAPSHOT, PREVIOUS, *keys, *[F.col(v).alias(f"cur_{v}") for v in value_cols],
-        *[F.lit(None).cast(counts.schema[v].dataType).alias(f"prev_{v}") for v in value_cols],
-        F.lit(1).alias("__in_cur"), F.lit(0).alias("__in_prev"),
+    days = mapping.withColumn("__next", F.lead(SNAPSHOT).over(Window.orderBy(SNAPSHOT)))
+    # Each count stands in the pair with the snapshot before and in that with the next.
+    sides = counts.join(per_snapshot(days), SNAPSHOT).withColumn(
+        "__later", F.explode(F.when(F.col("__next").isNull(), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True))))
     )
-    nxt = mapping.filter(F.col(PREVIOUS).isNotNull()).select(
-        F.col(SNAPSHOT).alias("__next"), F.col(PREVIOUS).alias(SNAPSHOT)
+    later = F.col("__later")
+    stacked = sides.select(
+        F.when(later, F.col("__next")).otherwise(F.col(SNAPSHOT)).alias(SNAPSHOT),
+        F.when(later, F.col(SNAPSHOT)).otherwise(F.col(PREVIOUS)).alias(PREVIOUS),
+        *keys,
+        *[F.when(~later, F.col(v)).alias(f"cur_{v}") for v in value_cols],
+        *[F.when(later, F.col(v)).alias(f"prev_{v}") for v in value_cols],
     )
-    prev = counts.join(F.broadcast(nxt), SNAPSHOT).select(
-        F.col("__next").alias(SNAPSHOT), F.col(SNAPSHOT).alias(PREVIOUS), *keys,
-        *[F.lit(None).cast(counts.schema[v].dataType).alias(f"cur_{v}") for v in value_cols],
-        *[F.col(v).alias(f"prev_{v}") for v in value_cols],
-        F.lit(0).alias("__in_cur"), F.lit(1).alias("__in_prev"),
-    )
-    stacked = cur.unionByName(prev)
     return stacked.groupBy(SNAPSHOT, PREVIOUS, *keys).agg(
-        *[F.max(f"cur_{v}").alias(f"cur_{v}") for v in value_cols],
-        *[F.max(f"prev_{v}").alias(f"prev_{v}") for v in value_cols],
-        F.max("__in_cur").alias("__in_cur"),
-        F.max("__in_prev").alias("__in_prev"),
+        *[F.max(f"{side}_{v}").alias(f"{side}_{v}") for side in ("cur", "prev") for v in value_cols]
     )
 
 
 def line_counts(contributions: DataFrame) -> DataFrame:
     """Lines per snapshot and exact raw line (null equal to null)."""
-    return contributions.groupBy(SNAPSHOT, *RAW_COLUMNS).agg(F.count(F.lit(1)).alias("lignes"))
+    return contributions.repartition(*RAW_COLUMNS).groupBy(SNAPSHOT, *RAW_COLUMNS).agg(F.count(F.lit(1)).alias("lignes"))
 
 
 def snapshot_diff(contributions: DataFrame) -> DataFrame:

@@ -5,26 +5,36 @@ import io
 
 import pytest
 
-from ledgerlens.operators import propensity
+from ledgerlens.operators import changes, propensity
 
+RAW = (
+    "snapshot_date date, nom_prenom string, code_postal string, annee_financiere string, entite_politique string, "
+    "type_dentite_politique string, montant_total string"
+)
 CLEAN = (
     "snapshot_date date, nom_prenom string, code_postal string, annee_financiere int, entite_politique string, "
     "type_dentite_politique string, montant_total decimal(18,2), co_circ string, nm_circ string, __Y int"
 )
 
 
-def line_shuffles(df):
-    """The steps of the plan that move rows by their donor."""
+def plan_of(df):
+    """The lines of the plan, last step first."""
     plan = io.StringIO()
     with contextlib.redirect_stdout(plan):
         df.explain()
-    return [line for line in plan.getvalue().splitlines() if "Exchange hashpartitioning" in line and "nom_prenom" in line]
+    return plan.getvalue().splitlines()
+
+
+def line_shuffles(df):
+    """The steps of the plan that move rows by their donor."""
+    return [line for line in plan_of(df) if "Exchange hashpartitioning" in line and "nom_prenom" in line]
 
 
 @pytest.mark.parametrize(
     "operator, schema, most",
     [
         (propensity.switcher_propensity, CLEAN, 2),
+        (changes.register_versions, RAW, 1),
     ],
 )
 def test_lines_are_shuffled_once_for_each_use(spark, operator, schema, most):
