@@ -34,6 +34,7 @@ def line_shuffles(df):
     "operator, schema, most",
     [
         (propensity.switcher_propensity, CLEAN, 2),
+        (changes.snapshot_diff, RAW, 1),
         (changes.register_versions, RAW, 1),
     ],
 )
