@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import AMOUNT, MONEY, NAME, PARTY, POSTAL, RIDING_CODE, RIDING_NAME, SNAPSHOT, YEAR
 from ledgerlens.functions.columns import join_null_safe, strict_sum
-from ledgerlens.functions.joins import per_snapshot
+from ledgerlens.functions.joins import by_donor, per_snapshot
 from ledgerlens.operators.clean import CLEAN_COLUMNS, CLEAN_ROWS_SQL, LATEST_YEAR
 
 Y = LATEST_YEAR
@@ -414,7 +414,7 @@ FROM flagged GROUP BY ALL
 
 def retention_by_year(clean: DataFrame) -> DataFrame:
     """Donors of each snapshot, party and year, and how many of them gave to the party again the year after."""
-    rows = with_latest_year(clean)
+    rows = by_donor(with_latest_year(clean))
     sides = F.array(
         F.struct(F.col(YEAR).alias("base"), F.lit(False).alias("again")),
         F.struct((F.col(YEAR) - 1).alias("base"), F.lit(True).alias("again")),

@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from ledgerlens.operators import changes, propensity
+from ledgerlens.operators import changes, cohorts, propensity
 
 RAW = (
     "snapshot_date date, nom_prenom string, code_postal string, annee_financiere string, entite_politique string, "
@@ -40,3 +40,9 @@ def line_shuffles(df):
 )
 def test_lines_are_shuffled_once_for_each_use(spark, operator, schema, most):
     assert 1 <= len(line_shuffles(operator(spark.createDataFrame([], schema)))) <= most
+
+
+def test_retention_shuffles_each_line_before_it_is_doubled(spark):
+    plan = plan_of(cohorts.retention_by_year(spark.createDataFrame([], CLEAN)))
+    moved = [i for i, line in enumerate(plan) if "Exchange hashpartitioning" in line and "nom_prenom" in line]
+    assert len(moved) == 1 and moved[0] > next(i for i, line in enumerate(plan) if "Generate" in line)
