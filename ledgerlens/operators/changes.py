@@ -76,6 +76,8 @@ def amount_revisions(clean: DataFrame) -> DataFrame:
     """Lines (donor, year, party) with one row in both snapshots whose amount went down."""
     per_key = (
         clean.filter(F.col(YEAR).isNotNull())
+        .select(SNAPSHOT, *REVISION_KEY, AMOUNT)
+        .repartition(*REVISION_KEY)
         .groupBy(SNAPSHOT, *REVISION_KEY)
         .agg(F.count(F.lit(1)).alias("rows"), F.max(AMOUNT).alias("amount"))
     )

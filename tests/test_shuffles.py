@@ -36,6 +36,7 @@ def line_shuffles(df):
         (propensity.switcher_propensity, CLEAN, 2),
         (changes.snapshot_diff, RAW, 1),
         (changes.register_versions, RAW, 1),
+        (changes.amount_revisions, CLEAN, 1),
     ],
 )
 def test_lines_are_shuffled_once_for_each_use(spark, operator, schema, most):
