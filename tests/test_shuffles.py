@@ -5,7 +5,9 @@ import io
 
 import pytest
 
+from ledgerlens import jobs
 from ledgerlens.operators import changes, cohorts, propensity
+from ledgerlens.plans import refresh
 
 RAW = (
     "snapshot_date date, nom_prenom string, code_postal string, annee_financiere string, entite_politique string, "
@@ -47,3 +49,23 @@ def test_retention_shuffles_each_line_before_it_is_doubled(spark):
     plan = plan_of(cohorts.retention_by_year(spark.createDataFrame([], CLEAN)))
     moved = [i for i, line in enumerate(plan) if "Exchange hashpartitioning" in line and "nom_prenom" in line]
     assert len(moved) == 1 and moved[0] > next(i for i, line in enumerate(plan) if "Generate" in line)
+
+
+class Stopped(Exception):
+    pass
+
+
+@pytest.mark.parametrize("job", ["full_rebuild"])
+def test_clean_rows_are_stored_without_a_shuffle(spark, small, monkeypatch, job):
+    plans = []
+
+    def write(df, path):
+        assert path.endswith("/clean")
+        plans.append(plan_of(df))
+        raise Stopped
+
+    for module in (refresh, jobs):
+        monkeypatch.setattr(module, "write_table", write)
+    with pytest.raises(Stopped):
+        getattr(jobs, job)(spark, small)
+    assert plans and not [line for line in plans[0] if "REBALANCE" in line or "hashpartitioning(snapshot_date" in line]
