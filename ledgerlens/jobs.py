@@ -439,16 +439,14 @@ def year_end_projection(spark, root):
 # Report tables.
 
 def _report_inputs(spark, root, out):
-    """Write the clean rows once, then the three result kinds the report reads, all from that table."""
-    write_partitions(clean_rows(spark, root).select(*CLEAN_COLUMNS), f"{out}/clean", "snapshot_date")
-    results = refresh.compute_results(spark.read.parquet(f"{out}/clean"))
-    for kind in ("cumulatif", "transfuges_od", "transfuges_summary"):
-        write_table(results[kind], f"{out}/{kind}")
-    return (
-        spark.read.parquet(f"{out}/cumulatif"),
-        spark.read.parquet(f"{out}/transfuges_summary"),
-        spark.read.parquet(f"{out}/transfuges_od"),
-    )
+    """Write the clean rows once, as they come, then the three result kinds the report reads, all from that table."""
+    write_table(clean_rows(spark, root), f"{out}/clean")
+    clean = spark.read.parquet(f"{out}/clean")
+    write_table(cohorts.party_totals(clean), f"{out}/cumulatif")
+    write_table(switching.switch_flows(switching.switchers(clean)), f"{out}/transfuges_od")
+    flows = spark.read.parquet(f"{out}/transfuges_od")
+    write_table(switching.switch_summary(flows), f"{out}/transfuges_summary")
+    return spark.read.parquet(f"{out}/cumulatif"), spark.read.parquet(f"{out}/transfuges_summary"), flows
 
 
 def stored_switch_summary(spark: SparkSession, root: str) -> DataFrame:

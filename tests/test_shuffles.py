@@ -55,7 +55,7 @@ class Stopped(Exception):
     pass
 
 
-@pytest.mark.parametrize("job", ["full_rebuild", "nightly_refresh", "refresh_restart"])
+@pytest.mark.parametrize("job", ["full_rebuild", "nightly_refresh", "refresh_restart", "daily_report"])
 def test_clean_rows_are_stored_without_a_shuffle(spark, small, monkeypatch, job):
     plans = []
 
