@@ -20,19 +20,29 @@ from ledgerlens.config import NAME, POSTAL, SNAPSHOT
 # Row limit under which a looked-up table is shipped to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
 
+# About so many rows go to one task where they are brought together by key.
+ROWS_PER_TASK = 500_000
+
 
 def per_snapshot(df: DataFrame) -> DataFrame:
     """Broadcast a table keyed by snapshot date (at most one row per date and small fan-out)."""
     return F.broadcast(df)
 
 
-def by_donor(rows: DataFrame) -> DataFrame:
-    """Bring each donor's rows of a snapshot together, so that steps by donor need no further shuffle.
+def together(rows: DataFrame, *keys: str) -> DataFrame:
+    """Bring rows of equal keys together, so that steps by these keys need no further shuffle.
 
-    Most donors have few rows, so counting them before the shuffle would only
-    fill memory.  A placeholder donor is still spread over all snapshots.
+    Where most keys have few rows, counting them before the shuffle would only
+    fill memory.  The rows are counted first, because a task's memory follows
+    their number: neither files nor shuffled data, which compress well, tell it.
     """
-    return rows.repartition(SNAPSHOT, NAME, POSTAL)
+    tasks = -(-rows.count() // ROWS_PER_TASK)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
+def by_donor(rows: DataFrame) -> DataFrame:
+    """Bring each donor's rows of a snapshot together; a placeholder donor is still spread over all snapshots."""
+    return together(rows, SNAPSHOT, NAME, POSTAL)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

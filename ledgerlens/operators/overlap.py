@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import AMOUNT, DEFAULT_SCOPE, MIN_AMOUNT, MIN_PARTIES, MONEY, NAME, PARTY, POSTAL, SNAPSHOT, YEAR, Scope
+from ledgerlens.functions.joins import by_donor
 from ledgerlens.operators.clean import CLEAN_ROWS_SQL as _CLEAN_ROWS_SQL
 
 KEY = (SNAPSHOT, NAME, POSTAL, YEAR)
@@ -38,7 +39,7 @@ def donor_year_profile(clean: DataFrame, scope: Scope = DEFAULT_SCOPE, min_amoun
     row count, `s_c` the strict sum (null when an amount is null, 0 when no row).
     `n` is the number of parties with q_c = 1.
     """
-    rows = clean.filter(F.col(YEAR).isNotNull())
+    rows = by_donor(clean.filter(F.col(YEAR).isNotNull()))
     aggs = []
     for name, code in scope.parties:
         mine = F.col(PARTY) == F.lit(name)

@@ -1,12 +1,15 @@
 """Jobs over all register lines move each line between tasks no more often than they need to."""
 
 import contextlib
+import datetime as dt
 import io
+from decimal import Decimal
 
 import pytest
 
 from ledgerlens import jobs
-from ledgerlens.operators import changes, cohorts, propensity
+from ledgerlens.functions import joins
+from ledgerlens.operators import changes, cohorts, overlap, propensity
 from ledgerlens.plans import refresh
 
 RAW = (
@@ -69,3 +72,19 @@ def test_clean_rows_are_stored_without_a_shuffle(spark, small, monkeypatch, job)
     with pytest.raises(Stopped):
         getattr(jobs, job)(spark, small)
     assert plans and not [line for line in plans[0] if "REBALANCE" in line or "hashpartitioning(snapshot_date" in line]
+
+
+@pytest.mark.parametrize(
+    "operator, schema",
+    [
+        (overlap.multi_party_wide, CLEAN),
+    ],
+)
+def test_tasks_have_a_bounded_number_of_rows(spark, monkeypatch, operator, schema):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 3)
+    day = dt.date(2025, 1, 1)
+    raw = [(day, f"n{i}", "H1A1A1", "2025", "Parti québécois", "Parti", "50,00") for i in range(100)]
+    clean = [(*r[:3], 2025, *r[4:6], Decimal(50), None, None, 2025) for r in raw]
+    rows = spark.createDataFrame(raw if schema == RAW else clean, schema)
+    moved = line_shuffles(operator(rows))
+    assert len(moved) == 1 and ", 34)" in moved[0]
