@@ -251,7 +251,7 @@ def amount_bands(clean: DataFrame) -> DataFrame:
         "tranche", F.when(F.col(YEAR) == F.col(Y), amount_band(F.col(AMOUNT)))
     )
     inside = {label: F.col("tranche") == label for label in labels}
-    donors = rows.groupBy(SNAPSHOT, Y, NAME, POSTAL, PARTY).agg(
+    donors = by_donor(rows).groupBy(SNAPSHOT, Y, NAME, POSTAL, PARTY).agg(
         F.min(YEAR).alias("__first"),
         *[F.count_if(test).alias(f"n{i}") for i, test in enumerate(inside.values())],
         *[F.sum(F.when(test, F.col(AMOUNT))).alias(f"m{i}") for i, test in enumerate(inside.values())],
