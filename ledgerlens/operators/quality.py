@@ -19,7 +19,7 @@ from ledgerlens.config import (
     Scope,
 )
 from ledgerlens.functions.columns import utc_date
-from ledgerlens.functions.joins import broadcast_if_small
+from ledgerlens.functions.joins import broadcast_if_small, together
 from ledgerlens.functions.parsing import parse_amount, parse_year
 from ledgerlens.operators.clean import canonical_party, in_scope
 from ledgerlens.sources.catalog import result_files, snapshot_catalog
@@ -86,7 +86,8 @@ def party_alias_audit(contributions: DataFrame, scope: Scope = DEFAULT_SCOPE) ->
 
 def duplicate_rows_report(contributions: DataFrame) -> DataFrame:
     """Raw lines occurring more than once in a snapshot, with their number of copies."""
-    counts = contributions.groupBy(SNAPSHOT, *RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    lines = together(contributions, SNAPSHOT, *RAW_COLUMNS)
+    counts = lines.groupBy(SNAPSHOT, *RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return counts.filter(F.col("copies") > 1)
 
 

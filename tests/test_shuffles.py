@@ -9,7 +9,7 @@ import pytest
 
 from ledgerlens import jobs
 from ledgerlens.functions import joins
-from ledgerlens.operators import changes, cohorts, overlap, propensity
+from ledgerlens.operators import changes, cohorts, overlap, propensity, quality
 from ledgerlens.plans import refresh
 
 RAW = (
@@ -79,6 +79,7 @@ def test_clean_rows_are_stored_without_a_shuffle(spark, small, monkeypatch, job)
     [
         (overlap.multi_party_wide, CLEAN),
         (cohorts.amount_bands, CLEAN),
+        (quality.duplicate_rows_report, RAW),
     ],
 )
 def test_tasks_have_a_bounded_number_of_rows(spark, monkeypatch, operator, schema):
