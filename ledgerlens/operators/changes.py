@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import AMOUNT, MONEY, NAME, PARTY, POSTAL, RAW_COLUMNS, SNAPSHOT, YEAR
 from ledgerlens.functions.columns import join_null_safe
-from ledgerlens.functions.joins import per_snapshot
+from ledgerlens.functions.joins import per_snapshot, together
 
 PREVIOUS = "previous_date"
 
@@ -53,7 +53,7 @@ def _paired_counts(counts: DataFrame, keys, value_cols, mapping: DataFrame) -> D
 
 def line_counts(contributions: DataFrame) -> DataFrame:
     """Lines per snapshot and exact raw line (null equal to null)."""
-    return contributions.repartition(*RAW_COLUMNS).groupBy(SNAPSHOT, *RAW_COLUMNS).agg(F.count(F.lit(1)).alias("lignes"))
+    return together(contributions, *RAW_COLUMNS).groupBy(SNAPSHOT, *RAW_COLUMNS).agg(F.count(F.lit(1)).alias("lignes"))
 
 
 def snapshot_diff(contributions: DataFrame) -> DataFrame:
@@ -74,10 +74,9 @@ REVISION_KEY = (NAME, POSTAL, YEAR, PARTY)
 
 def amount_revisions(clean: DataFrame) -> DataFrame:
     """Lines (donor, year, party) with one row in both snapshots whose amount went down."""
+    dated = clean.filter(F.col(YEAR).isNotNull()).select(SNAPSHOT, *REVISION_KEY, AMOUNT)
     per_key = (
-        clean.filter(F.col(YEAR).isNotNull())
-        .select(SNAPSHOT, *REVISION_KEY, AMOUNT)
-        .repartition(*REVISION_KEY)
+        together(dated, *REVISION_KEY)
         .groupBy(SNAPSHOT, *REVISION_KEY)
         .agg(F.count(F.lit(1)).alias("rows"), F.max(AMOUNT).alias("amount"))
     )

@@ -80,6 +80,7 @@ def test_clean_rows_are_stored_without_a_shuffle(spark, small, monkeypatch, job)
         (overlap.multi_party_wide, CLEAN),
         (cohorts.amount_bands, CLEAN),
         (quality.duplicate_rows_report, RAW),
+        (changes.snapshot_diff, RAW),
     ],
 )
 def test_tasks_have_a_bounded_number_of_rows(spark, monkeypatch, operator, schema):
