@@ -108,7 +108,8 @@ def donor_party_summary(clean: DataFrame) -> DataFrame:
     return summary.filter(F.col("__rows") > 0).withColumn("__returning", F.col("__first") < F.col(Y))
 
 
-def _totals(summary: DataFrame, keys) -> DataFrame:
+def _totals(summary: DataFrame, keys, counts: tuple = ()) -> DataFrame:
+    """Second stage: the totals by `keys`; the columns `counts` of `summary` are summed as well."""
     ret = F.col("__returning")
     grouped = summary.groupBy(SNAPSHOT, Y, PARTY, *keys).agg(
         F.sum("__rows").alias("donateurs"),
@@ -118,6 +119,7 @@ def _totals(summary: DataFrame, keys) -> DataFrame:
         F.sum("__amount").alias("__amount"),
         F.sum(F.when(ret, F.col("__amount"))).alias("__amount_ret"),
         F.sum(F.when(~ret, F.col("__amount"))).alias("__amount_new"),
+        *[F.sum(c).cast("long").alias(c) for c in counts],
     )
     complete = F.col("__nulls") == 0
     zero = F.lit(0).cast(MONEY)
@@ -136,6 +138,7 @@ def _totals(summary: DataFrame, keys) -> DataFrame:
         (F.col("nouveaux_donateurs") / F.col("donateurs")).alias("pct_nouveaux_donateurs"),
         F.when(montant != 0, nouveaux.cast("double") / montant.cast("double")).alias("pct_cumulatif_nouveaux"),
         F.col(SNAPSHOT).alias("date_cumulatif"),
+        *counts,
     )
 
 

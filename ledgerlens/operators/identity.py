@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import AMOUNT, NAME, PARTY, POSTAL, SNAPSHOT, YEAR
 from ledgerlens.functions.columns import join_null_safe
+from ledgerlens.functions.joins import by_donor
 from ledgerlens.operators.cohorts import PARTY_TOTALS_COLUMNS, Y, _totals, with_latest_year
 
 # Accented letters of French names and their base letters, for composed forms;
@@ -113,30 +114,23 @@ def identity_adjusted_totals(clean: DataFrame) -> DataFrame:
     Columns: those of the party totals, then nouveaux_par_cle, the new donors
     counted by exact key as the plain totals do.
 
-    Rows take their cluster in one join on the donor key (a sort-merge join
-    at scale, with adaptive skew splitting for a hot key).  Two aggregations
-    follow, per key and then per cluster, both combined map-side.
+    Rows are first summed up by donor key, and only these sums take their
+    cluster, in a join on the key (a sort-merge join at scale).
     """
-    clusters = donor_identity_clusters(clean).select(NAME, POSTAL, "cluster_id")
-    keyed = join_null_safe(with_latest_year(clean), clusters, [NAME, POSTAL])
     is_y = F.col(YEAR) == F.col(Y)
-    per_key = keyed.groupBy(SNAPSHOT, Y, "cluster_id", NAME, POSTAL, PARTY).agg(
+    per_key = by_donor(with_latest_year(clean)).groupBy(SNAPSHOT, Y, NAME, POSTAL, PARTY).agg(
         F.min(YEAR).alias("__key_first"),
         F.count_if(is_y).alias("__key_rows"),
         F.sum(F.when(is_y, F.col(AMOUNT))).alias("__key_amount"),
         F.count_if(is_y & F.col(AMOUNT).isNull()).alias("__key_nulls"),
     )
-    per_cluster = per_key.groupBy(SNAPSHOT, Y, "cluster_id", PARTY).agg(
+    clusters = donor_identity_clusters(clean).select(NAME, POSTAL, "cluster_id")
+    per_cluster = join_null_safe(per_key, clusters, [NAME, POSTAL]).groupBy(SNAPSHOT, Y, "cluster_id", PARTY).agg(
         F.min("__key_first").alias("__first"),
         F.sum("__key_rows").alias("__rows"),
         F.sum("__key_amount").alias("__amount"),
         F.sum("__key_nulls").alias("__nulls"),
-        F.sum(F.when(F.col("__key_first") < F.col(Y), 0).otherwise(F.col("__key_rows"))).alias("__new_by_key"),
+        F.sum(F.when(F.col("__key_first") < F.col(Y), 0).otherwise(F.col("__key_rows"))).alias("nouveaux_par_cle"),
     )
     summary = per_cluster.filter(F.col("__rows") > 0).withColumn("__returning", F.col("__first") < F.col(Y))
-    by_key = summary.groupBy(F.col(SNAPSHOT).alias("date_cumulatif"), PARTY).agg(
-        F.sum("__new_by_key").cast("long").alias("nouveaux_par_cle")
-    )
-    return _totals(summary, []).join(by_key, ["date_cumulatif", PARTY]).select(
-        *PARTY_TOTALS_COLUMNS, "nouveaux_par_cle"
-    )
+    return _totals(summary, [], ("nouveaux_par_cle",)).select(*PARTY_TOTALS_COLUMNS, "nouveaux_par_cle")

@@ -9,7 +9,7 @@ import pytest
 
 from ledgerlens import jobs
 from ledgerlens.functions import joins
-from ledgerlens.operators import changes, cohorts, overlap, propensity, quality
+from ledgerlens.operators import changes, cohorts, identity, overlap, propensity, quality
 from ledgerlens.plans import refresh
 
 RAW = (
@@ -91,3 +91,9 @@ def test_tasks_have_a_bounded_number_of_rows(spark, monkeypatch, operator, schem
     rows = spark.createDataFrame(raw if schema == RAW else clean, schema)
     moved = line_shuffles(operator(rows))
     assert len(moved) == 1 and ", 34)" in moved[0]
+
+
+def test_identity_totals_read_the_rows_once_for_sums_and_once_for_clusters(spark):
+    plan = plan_of(identity.identity_adjusted_totals(spark.createDataFrame([], CLEAN)))
+    moved = [line for line in plan if "Exchange hashpartitioning(snapshot_date" in line and "nom_prenom" in line]
+    assert len(moved) == 1
