@@ -97,3 +97,12 @@ def test_identity_totals_read_the_rows_once_for_sums_and_once_for_clusters(spark
     plan = plan_of(identity.identity_adjusted_totals(spark.createDataFrame([], CLEAN)))
     moved = [line for line in plan if "Exchange hashpartitioning(snapshot_date" in line and "nom_prenom" in line]
     assert len(moved) == 1
+
+
+def test_a_refresh_shuffles_each_line_once_without_its_riding(spark):
+    ridings = spark.createDataFrame([], "ordinal long, co_postl string, co_circ string, nm_circ string")
+    plan = plan_of(refresh.donor_sums(spark.createDataFrame([], CLEAN.removesuffix(", __Y int")), ridings))
+    moved = [i for i, line in enumerate(plan) if "Exchange hashpartitioning" in line and "nom_prenom" in line]
+    assert len(moved) == 1 and "REPARTITION" in plan[moved[0]]
+    assert not [line for line in plan[moved[0] :] if "Aggregate" in line and "nom_prenom" in line]
+    assert "co_circ" not in plan[moved[0] + 1]
