@@ -9,7 +9,7 @@ import pytest
 
 from ledgerlens import jobs
 from ledgerlens.functions import joins
-from ledgerlens.operators import changes, cohorts, identity, overlap, propensity, quality
+from ledgerlens.operators import changes, cohorts, identity, overlap, propensity, quality, switching
 from ledgerlens.plans import refresh
 
 RAW = (
@@ -106,3 +106,21 @@ def test_a_refresh_shuffles_each_line_once_without_its_riding(spark):
     assert len(moved) == 1 and "REPARTITION" in plan[moved[0]]
     assert not [line for line in plan[moved[0] :] if "Aggregate" in line and "nom_prenom" in line]
     assert "co_circ" not in plan[moved[0] + 1]
+
+
+def test_sums_of_donors_have_the_same_totals_and_flows(spark):
+    """Donors made up for the test: some switch, some give twice or to two parties, some have no postal code."""
+    parties = ["Parti québécois", "Québec solidaire", "Coalition avenir Québec"]
+    rows = [
+        (dt.date(2025, 1, 1 + i % 2), f"n{i % 41}", [None, "H1A1A1", "G2B2B2"][i % 41 % 3], 2022 + i * i % 7 % 3, parties[i * 5 % 11 % 3], "Parti", None if i == 50 else Decimal(i))
+        for i in range(160)
+    ]
+    ridings = spark.createDataFrame([(1, "H1A1A1", "101", "A")], "ordinal long, co_postl string, co_circ string, nm_circ string")
+    placed = [(*r, *(("101", "A") if r[2] == "H1A1A1" else (None, None))) for r in rows]
+    clean = spark.createDataFrame(placed, CLEAN.removesuffix(", __Y int"))
+    sums = refresh.donor_sums(clean, ridings).cache()
+    same = lambda a, b: sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
+    flows = switching.switch_flows(switching.switchers(clean))
+    assert flows.count() > 2
+    assert same(switching.switch_flows(sums.filter("parti_origine is not null"), sums["__donors"]), flows)
+    assert same(cohorts._totals(sums, ["co_circ", "nm_circ"]), cohorts.riding_totals(clean))
