@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import os
 from decimal import Decimal
 
 import pytest
 
+from ledgerlens.config import RAW_COLUMNS
 from ledgerlens.operators.cohorts import party_totals, party_totals_of_ridings, riding_totals
 from ledgerlens.plans import results as results_module
 from ledgerlens.plans.refresh import folder_refresh, rejected_files
 from ledgerlens.plans.results import Results
 from ledgerlens.sources.catalog import snapshot_catalog
-from ledgerlens.sources.files import folder_listing
+from ledgerlens.sources.files import folder_listing, write_text
 from ledgerlens.sources.register import read_register_files
 
 PQ, QS = "Parti québécois", "Québec solidaire"
@@ -115,3 +118,12 @@ def test_party_totals_are_sums_of_riding_totals(spark, small):
     direct = party_totals(clean)
     summed = party_totals_of_ridings(riding_totals(clean))
     assert sorted(map(str, direct.collect())) == sorted(map(str, summed.select(*direct.columns).collect()))
+
+
+def test_columns_are_picked_in_compiled_code(spark, scratch):
+    path = f"{scratch}/2025-01-01contributions-pro-fr.csv"
+    write_text(spark, path, ";".join(RAW_COLUMNS) + "\n" + ";".join("x" * len(RAW_COLUMNS)) + "\n")
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        read_register_files(spark, [path]).explain()
+    assert "FileScan csv" in plan.getvalue() and "lambda" not in plan.getvalue()
