@@ -6,11 +6,13 @@ import io
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens import jobs
 from ledgerlens.functions import joins
 from ledgerlens.operators import changes, cohorts, identity, overlap, propensity, quality, switching
 from ledgerlens.plans import refresh
+from ledgerlens.plans.results import Results
 
 RAW = (
     "snapshot_date date, nom_prenom string, code_postal string, annee_financiere string, entite_politique string, "
@@ -124,3 +126,23 @@ def test_sums_of_donors_have_the_same_totals_and_flows(spark):
     assert flows.count() > 2
     assert same(switching.switch_flows(sums.filter("parti_origine is not null"), sums["__donors"]), flows)
     assert same(cohorts._totals(sums, ["co_circ", "nm_circ"]), cohorts.riding_totals(clean))
+
+
+def test_a_refresh_sends_a_bounded_number_of_rows_from_each_task(spark, scratch, monkeypatch):
+    """Rows kept for sending are spilled to disk where they are too many for a task's memory."""
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 30)
+    counts = []
+
+    def sums(clean, ridings):
+        counts.extend(r["count"] for r in clean.groupBy(F.spark_partition_id()).count().collect())
+        raise Stopped
+
+    monkeypatch.setattr(refresh, "donor_sums", sums)
+    day = dt.date(2025, 1, 1)
+    raw = [(day, f"n{i}", "H1A1A1", "2025", "Parti québécois", "Parti", "50,00") for i in range(1000)]
+    ridings = spark.createDataFrame([], "ordinal long, co_postl string, co_circ string, nm_circ string")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    with pytest.raises(Stopped):
+        refresh.publish_results(Results(spark, scratch), spark.createDataFrame(raw, RAW).coalesce(1), ridings, {day: 0})
+    assert sum(counts) == 1000 and max(counts) <= 30
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == size
