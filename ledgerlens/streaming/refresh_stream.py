@@ -62,7 +62,7 @@ def streaming_refresh(
 
     `landing` is a path or glob of ';'-delimited register files with a header
     line; the file name is the source file and its modification time the
-    landing time.  Runs with the available-now trigger and returns
+    landing time.  Gzipped files have '.gz' after that name.  Runs with the available-now trigger and returns
     (snapshot_date, kind, rows_written) of every date written so far.
     """
     reader = (
@@ -76,7 +76,7 @@ def streaming_refresh(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.csv(landing).select(
-        F.col("_metadata.file_name").alias("source_file"),
+        F.regexp_replace("_metadata.file_name", r"\.gz\z", "").alias("source_file"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         *RAW_COLUMNS,
     )
